@@ -19,7 +19,11 @@ from starloom.operators.joins import (
     role_playing_join,
     snowflake_join,
 )
-from starloom.operators.keys import assign_surrogate_keys, extend_surrogate_keys
+from starloom.operators.keys import (
+    append_new_members,
+    assign_surrogate_keys,
+    extend_surrogate_keys,
+)
 from starloom.operators.quality import (
     QualityError,
     failing_values,
@@ -31,6 +35,7 @@ from starloom.operators.quality import (
 
 __all__ = [
     "QualityError",
+    "append_new_members",
     "assign_surrogate_keys",
     "band_join",
     "bounded",

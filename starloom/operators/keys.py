@@ -106,3 +106,19 @@ def extend_surrogate_keys(
     )
     ordered = [key] + [c for c in candidates.columns if c != key]
     return kept.select(*ordered).unionByName(fresh_keyed.select(*ordered))
+
+
+def append_new_members(
+    current: DataFrame,
+    candidates: DataFrame,
+    key: str,
+    natural: Sequence[str],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Existing members unchanged, plus candidates not yet present, keyed above the maximum."""
+    max_key = current.agg(F.max(key)).collect()[0][0] or 0
+    fresh = candidates.join(current.select(*natural), list(natural), "left_anti")
+    fresh_keyed = assign_surrogate_keys(fresh, key, list(natural), buckets).withColumn(
+        key, F.col(key) + F.lit(max_key)
+    )
+    return current.unionByName(fresh_keyed.select(*current.columns))

@@ -277,11 +277,13 @@ def resolve_rows(clean: DataFrame, dims: "Dimensions") -> DataFrame:
                     "left", len(AGE_BAND_SEED), extra=["age_band"])
     out = band_join(out, dims.salary_band, F.col("c_salary"), "salary_min", "salary_max",
                     "salary_band_key", "left", len(SALARY_BAND_SEED), extra=["salary_band"])
+    # The load gates on type checks, so present text always parses here;
+    # testing the parsed values keeps unparseable text out when it does not.
     required = (
-        F.col("emp_id").isNotNull()
+        F.col("c_emp_id").isNotNull()
         & F.col("salary").isNotNull()
-        & F.col("date_of_joining").isNotNull()
-        & F.col("date_of_birth").isNotNull()
+        & F.col("c_hire_date").isNotNull()
+        & F.col("c_birth_date").isNotNull()
     )
     reason = (
         F.when(~required, F.lit("missing_required"))
