@@ -219,7 +219,7 @@ def _merge_report(staging: DataFrame, ids: DataFrame, wh: Warehouse) -> DataFram
     )
 
 
-def approx_staging_cardinality(staging: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_staging_cardinality(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ids, SSNs and e-mail addresses (HyperLogLog++)."""
     clean = clean_extract(as_staging(staging))
     ssn = F.when(F.col("c_ssn") != "", F.col("c_ssn"))
