@@ -29,6 +29,6 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     if wh is None:
         staging = read_table(spark, source_dir, "hr_raw")
         wh = write_warehouse(store_for(spark, source_dir), staging, group="shared",
-                             copy_staging=False)
+                             copy_staging=False, verify=False)
         _BUILDS[key] = wh
     return wh

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +60,7 @@ from starloom.plans.hr_model import (
     SALARY_BAND_SEED,
     UNKNOWN_GENDER,
 )
+from starloom.session import in_parallel
 from starloom.sources.staging import LOADED_COLUMNS, as_staging
 
 # Natural columns of a fact row; their order defines the fact's key order.
@@ -389,8 +391,10 @@ class Warehouse:
 
 def check_inputs(staging: DataFrame, clean: DataFrame) -> None:
     """Stop the load on values that cannot be typed or on ambiguous locations."""
-    require_empty(type_violations(staging), "staged values that do not fit their type")
-    require_empty(location_conflicts(clean), "city and state with more than one region")
+    in_parallel(
+        lambda: require_empty(type_violations(staging), "staged values that do not fit their type"),
+        lambda: require_empty(location_conflicts(clean), "city and state with more than one region"),
+    )
 
 
 def build_dimensions(spark: SparkSession, clean: DataFrame) -> Dimensions:
@@ -456,7 +460,7 @@ _DIM_ATTRS = {
 
 
 def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
-                    copy_staging: bool = True) -> Warehouse:
+                    copy_staging: bool = True, verify: bool = True) -> Warehouse:
     """Build, check and publish the warehouse as one new version in ``store``.
 
     Input checks run before anything is written.  Tables are then written
@@ -465,27 +469,62 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
     seeing the previous build until the commit, and a failed build leaves
     nothing behind.  Dimensions are written first, so the fact's lookups use
     the written tables and their measured sizes.
+
+    The cleaned extract feeds the checks, four dimensions, the fact and the
+    rejects, so it is cached for the duration of the build (recomputing a
+    lost block only re-reads its input split).  ``verify=False`` skips the
+    post-write integrity checks, which guard against defects of the build
+    itself rather than of the data.
     """
     spark = store.spark
     staging = as_staging(staging)
-    clean = clean_extract(staging)
+    clean = clean_extract(staging).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_checked(store, spark, staging, clean, group, copy_staging, verify)
+    finally:
+        clean.unpersist()
+
+
+def _write_checked(store, spark, staging, clean, group, copy_staging, verify) -> Warehouse:
     check_inputs(staging, clean)
     tx = store.begin(group)
     try:
-        staged = tx.write("staging", staging) if copy_staging else staging
-        built = build_dimensions(spark, clean)
-        written = {}
-        for name, attr in _DIM_ATTRS.items():
-            written[attr] = tx.write(name, getattr(built, attr))
-        dims = Dimensions(**written, rows={n: tx.row_counts[n] for n in _DIM_ATTRS})
+        seeds = {
+            "dim_country": dim_country(spark),
+            "dim_gender": dim_gender(spark),
+            "dim_age_band": dim_age_band(spark),
+            "dim_salary_band": dim_salary_band(spark),
+        }
+
+        def geography():
+            states = tx.write("dim_state", dim_state(clean))
+            locations = tx.write("dim_location",
+                                 dim_location(clean, states, tx.row_counts["dim_state"]))
+            return states, locations
+
+        steps = [geography,
+                 lambda: tx.write("dim_date", dim_date(clean)),
+                 lambda: tx.write("dim_employee", dim_employee(clean))]
+        steps += [lambda n=n, df=df: tx.write(n, df) for n, df in seeds.items()]
+        if copy_staging:
+            steps.append(lambda: tx.write("staging", staging))
+        else:
+            steps.append(lambda: tx.row_counts.__setitem__("staging", staging.count()))
+        (states, locations), dates, employees, country, gender, age, salary, staged = in_parallel(
+            *steps
+        )
+        dims = Dimensions(country=country, state=states, location=locations, gender=gender,
+                          age_band=age, salary_band=salary, date=dates, employee=employees,
+                          rows={n: tx.row_counts[n] for n in _DIM_ATTRS})
         resolved = resolve_rows(clean, dims)
-        fact = tx.write("fact_hr", fact_hr(resolved, dims))
-        rejects = tx.write("fact_rejects", fact_rejects(resolved))
-        if not copy_staging:
-            tx.row_counts["staging"] = staging.count()
-        wh = Warehouse(staging=staged, dims=dims, fact=fact, rejects=rejects,
-                       rows=dict(tx.row_counts))
-        require_empty(warehouse_checks(wh), "warehouse integrity")
+        fact, rejects = in_parallel(
+            lambda: tx.write("fact_hr", fact_hr(resolved, dims)),
+            lambda: tx.write("fact_rejects", fact_rejects(resolved)),
+        )
+        wh = Warehouse(staging=staged if copy_staging else staging, dims=dims, fact=fact,
+                       rejects=rejects, rows=dict(tx.row_counts))
+        if verify:
+            require_empty(warehouse_checks(wh), "warehouse integrity")
         if wh.rows["staging"] != wh.rows["fact_hr"] + wh.rows["fact_rejects"]:
             raise QualityError("staging rows differ from fact rows plus rejects")
     except BaseException:

@@ -39,3 +39,19 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 def table_path(source_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside an input folder."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def in_parallel(*steps):
+    """Run independent driver-side steps (each submitting Spark jobs) concurrently.
+
+    Spark schedules jobs from several threads side by side, so small
+    independent jobs overlap instead of queueing.  Returns the results in
+    order; the first exception is raised after all steps finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(s) for s in steps]
+        return [f.result() for f in futures]
