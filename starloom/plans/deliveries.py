@@ -354,3 +354,43 @@ def new_hires_by_state_month(staging: DataFrame, files: DataFrame) -> DataFrame:
         normalize_code("state").alias("state"),
         F.trunc(F.col("extracted_at").cast("date"), "month").alias("month"),
     ).agg(F.count(F.lit(1)).alias("hires"))
+
+
+def salary_band_moves(staging: DataFrame, files: DataFrame, bands: DataFrame) -> DataFrame:
+    """Employees whose latest delivered salary falls in another fixed band.
+
+    The staged salary is the largest numeric salary among the id's staged
+    rows; both salaries are placed in ``bands`` (inclusive, unrounded), and
+    ids whose band changed are listed with the direction of the move.
+    """
+    from starloom.operators import band_join
+
+    latest = latest_records(delivered_records(files)).select(
+        "rec_id", "file_name", "extracted_at", parse_decimal("salary").alias("new_amount")
+    ).filter(F.col("new_amount").isNotNull())
+    start = (
+        staging.withColumn("rec_id", parse_int_id("emp_id"))
+        .filter(F.col("rec_id").isNotNull())
+        .groupBy("rec_id")
+        .agg(F.max(parse_decimal("salary")).alias("old_amount"))
+        .filter(F.col("old_amount").isNotNull())
+    )
+    pairs = latest.join(start, "rec_id")
+    old = band_join(pairs, bands.withColumnRenamed("salary_band", "old_band"), F.col("old_amount"),
+                    "salary_min", "salary_max", "salary_band_key", "left", 64, extra=["old_band"])
+    old = old.withColumnRenamed("salary_band_key", "old_key")
+    new = band_join(old, bands.withColumnRenamed("salary_band", "new_band"), F.col("new_amount"),
+                    "salary_min", "salary_max", "salary_band_key", "left", 64, extra=["new_band"])
+    new = new.withColumnRenamed("salary_band_key", "new_key")
+    moved = new.filter(~F.col("old_key").eqNullSafe(F.col("new_key")))
+    return moved.select(
+        F.col("rec_id").alias("emp_id"),
+        F.col("old_amount").cast("decimal(12,2)").alias("old_salary"),
+        F.col("new_amount").cast("decimal(12,2)").alias("new_salary"),
+        "old_band",
+        "new_band",
+        F.when(F.col("new_amount") > F.col("old_amount"), F.lit("up"))
+        .otherwise(F.lit("down")).alias("direction"),
+        "file_name",
+        "extracted_at",
+    )

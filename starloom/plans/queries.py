@@ -424,6 +424,11 @@ def new_hires_by_state_month(spark, source_dir):
     return D.new_hires_by_state_month(_raw(spark, source_dir), _files(spark, source_dir))
 
 
+def salary_band_moves(spark, source_dir):
+    return D.salary_band_moves(_raw(spark, source_dir), _files(spark, source_dir),
+                               W.dim_salary_band(spark))
+
+
 def hr_delivery_upsert(spark, source_dir):
     store = store_for(spark, source_dir)
     return D.write_merged_staging(store, _raw(spark, source_dir), _files(spark, source_dir))
