@@ -24,6 +24,7 @@ from starloom.operators.keys import (
     assign_surrogate_keys,
     extend_surrogate_keys,
 )
+from starloom.operators.sequences import neighbour_values
 from starloom.operators.quality import (
     QualityError,
     failing_values,
@@ -47,6 +48,7 @@ __all__ = [
     "labelled_counts",
     "lookup_key",
     "min_survivor",
+    "neighbour_values",
     "null_counts",
     "orphan_keys",
     "repeated_keys",

@@ -293,9 +293,10 @@ def delivered_salary_history(staging: DataFrame, files: DataFrame) -> DataFrame:
 
     The starting salary is the largest numeric salary among the id's staged
     rows; a record is listed when its salary is distinct from the previous
-    one (NULL counts as a value).
+    one (NULL counts as a value).  Neighbours are found per (id, extract
+    time), so an id delivered very often is still spread over many tasks.
     """
-    from pyspark.sql import Window
+    from starloom.operators import neighbour_values
 
     recs = delivered_records(files).withColumn("amount", parse_decimal("salary")).filter(
         F.col("amount").isNotNull()
@@ -306,10 +307,10 @@ def delivered_salary_history(staging: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("rec_id")
         .agg(F.max(parse_decimal("salary")).alias("start_amount"))
     )
-    w = Window.partitionBy("rec_id").orderBy("extracted_at", "line_no")
-    first = F.row_number().over(w) == 1
-    prev = F.when(first, F.col("start_amount")).otherwise(F.lag("amount").over(w))
-    seq = recs.join(start, "rec_id", "left").withColumn("prev", prev)
+    seq = neighbour_values(recs, "rec_id", "extracted_at", ["extracted_at", "line_no"], ["amount"])
+    seq = seq.join(start, "rec_id", "left").withColumn(
+        "prev", F.when(F.col("is_first"), F.col("start_amount")).otherwise(F.col("previous_amount"))
+    )
     return seq.filter(~F.col("amount").eqNullSafe(F.col("prev"))).select(
         F.col("rec_id").alias("emp_id"),
         "file_name",
