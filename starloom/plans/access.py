@@ -59,10 +59,12 @@ def _role_group(role: str) -> str:
     return f"roles/{role}"
 
 
-def publish_marts(store, wh: Warehouse, group: str = "marts") -> DataFrame:
+def publish_marts(store, wh: Warehouse, group: str = "marts", views: bool = True) -> DataFrame:
     """Publish the four marts as one new version; returns dataset, row_count.
 
-    The new version replaces the previous one for every reader at once.
+    The new version replaces the previous one for every reader at once.  With
+    ``views``, each mart is also registered as a session view under its name,
+    read from the published files, for SQL and BI clients of the session.
     """
     tx = store.begin(group)
     try:
@@ -73,6 +75,9 @@ def publish_marts(store, wh: Warehouse, group: str = "marts") -> DataFrame:
         raise
     pub = tx.commit()
     spark = store.spark
+    if views:
+        for name in pub.row_counts:
+            spark.read.parquet(f"{pub.path}/{name}").createOrReplaceTempView(name)
     rows = [(name, pub.row_counts[name]) for name in marts(wh)]
     names = spark.createDataFrame(rows, "dataset string, row_count long")
     return names

@@ -24,10 +24,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(scratch)
     session.conf.set("starloom.warehouse.dir", os.path.join(scratch, "warehouse"))
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd"))
     yield session
 
 

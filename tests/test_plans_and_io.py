@@ -1,7 +1,7 @@
 """Plan shape (JVM-only, no products, pruned scans) and the CSV stage loader."""
 
 import os
-import uuid
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,9 +45,8 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "user_name" not in plan_text(v).split("ReadSchema")[1][:2000]
 
 
-def test_csv_loader_keeps_empty_and_null_apart(spark, tmp_path_factory):
-    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"csv-{uuid.uuid4().hex[:8]}")
-    os.makedirs(folder)
+def test_csv_loader_keeps_empty_and_null_apart(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = ",".join(STAGING_COLUMNS)
     # A made-up record: quoted comma, doubled quotes, a quoted empty and unquoted empties.
     fields = [""] * len(STAGING_COLUMNS)
@@ -66,10 +65,27 @@ def test_csv_loader_keeps_empty_and_null_apart(spark, tmp_path_factory):
 
 
 def test_csv_loader_fails_on_wrong_field_count(spark):
-    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"csv-{uuid.uuid4().hex[:8]}")
-    os.makedirs(folder)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     header = ",".join(STAGING_COLUMNS)
     with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as f:
         f.write(header + "\n" + ",".join(["1"] * (len(STAGING_COLUMNS) - 1)) + "\n")
     with pytest.raises(Exception):
         load_csv_files(spark, folder).collect()
+
+
+def test_csv_round_trip_of_the_extract(spark, sf_small):
+    raw = spark.read.parquet(f"{sf_small}/hr_raw.parquet").select(*STAGING_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    (raw.write.mode("append").option("header", "true").option("escape", '"')
+        .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false").csv(f"{folder}/csv"))
+    back = load_csv_files(spark, f"{folder}/csv")
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
+
+
+def test_published_marts_are_session_views(spark, sf_small):
+    from starloom.plans import queries as Q
+
+    counts = {r["dataset"]: r["row_count"] for r in Q.hr_mart_publish(spark, sf_small).collect()}
+    for name, n in counts.items():
+        assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == n

@@ -4,11 +4,11 @@ The delivery lines below are made up for the test.
 """
 
 import datetime as dt
-import os
 import uuid
 
 import pytest
 
+from starloom.session import shared_dir
 from starloom.sources.staging import STAGING_COLUMNS
 from starloom.streaming import deliveries as S
 
@@ -33,7 +33,7 @@ def delivery(name, extracted, received, lines):
 
 @pytest.fixture()
 def root(spark):
-    return os.path.join(spark.conf.get("spark.checkpoint.dir"), f"stream-{uuid.uuid4().hex[:8]}")
+    return f"{shared_dir(spark)}/stream-{uuid.uuid4().hex[:8]}"
 
 
 def land(spark, landing, i, rows):

@@ -1,7 +1,6 @@
 """The warehouse load on hand-built edge rows: band gaps, NULLs, merged ids."""
 
 import decimal
-import os
 import uuid
 
 import pytest
@@ -11,12 +10,13 @@ from rows import edge_rows, row, staging_frame
 from starloom.operators import QualityError
 from starloom.plans import marts as M
 from starloom.plans import warehouse as W
+from starloom.session import shared_dir
 from starloom.sources.store import DatasetStore
 
 
 @pytest.fixture(scope="module")
 def store(spark):
-    root = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"edges-{uuid.uuid4().hex[:8]}")
+    root = f"{shared_dir(spark)}/edges-{uuid.uuid4().hex[:8]}"
     return DatasetStore(spark, root)
 
 
