@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import full_name, mask_prefix, rounded_mean
-from starloom.operators import bounded, group_count_mean, group_salary_stats, top_k
+from starloom.operators import (
+    bounded,
+    group_count_mean,
+    group_salary_stats,
+    role_playing_join,
+    snowflake_join,
+    top_k,
+)
 from starloom.plans.hr_model import DATASET_COLUMNS
 from starloom.plans.warehouse import Warehouse
 
@@ -67,12 +74,6 @@ def _with_employee(fact: DataFrame, wh: Warehouse, cols) -> DataFrame:
     return fact.join(e, "employee_key")
 
 
-def _country(wh: Warehouse) -> DataFrame:
-    """state_key -> country (the state's country through dim_country)."""
-    c = _dim(wh, "dim_country")
-    return _dim(wh, "dim_state").select("state_key", "country_key").join(c, "country_key")
-
-
 # ---------------------------------------------------------------------------
 # The fact in natural values
 # ---------------------------------------------------------------------------
@@ -102,23 +103,37 @@ def fact_keys(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Marts
 # ---------------------------------------------------------------------------
+def _geography(f: DataFrame, wh: Warehouse, cols) -> DataFrame:
+    """Walk location -> state -> country and keep ``cols``."""
+    chain = [
+        (wh.dims.location.select("location_key", "city", "region", "state_key"),
+         "location_key", wh.rows.get("dim_location")),
+        (wh.dims.state.select("state_key", "state", "country_key"), "state_key",
+         wh.rows.get("dim_state")),
+        (wh.dims.country, "country_key", wh.rows.get("dim_country")),
+    ]
+    keep = [c for c in f.columns if c not in ("location_key",)]
+    return snowflake_join(f, chain).select(*keep, *cols)
+
+
+def _both_dates(f: DataFrame, wh: Warehouse, columns) -> DataFrame:
+    """The date dimension joined as hire date and as birth date (role-playing)."""
+    return role_playing_join(
+        f, wh.dims.date, "date_key", {"hire": "hire_date_key", "birth": "birth_date_key"},
+        columns, wh.rows.get("dim_date"),
+    ).withColumnRenamed("hire_full_date", "hire_date").withColumnRenamed(
+        "birth_full_date", "birth_date"
+    )
+
+
 def mart_employee_flat(wh: Warehouse) -> DataFrame:
     """Each fact row with employee, gender, bands, geography and both dates."""
     f = _with_employee(wh.fact, wh, ["first_name", "last_name", "name_prefix"])
     f = _with_gender(f, wh)
     f = _with_age_band(f, wh)
     f = _with_salary_band(f, wh)
-    loc = bounded(wh.dims.location, wh.rows.get("dim_location")).select(
-        "location_key", "city", "region", "state_key"
-    )
-    f = f.join(loc, "location_key")
-    geo = bounded(_country(wh), wh.rows.get("dim_state")).join(
-        _dim(wh, "dim_state").select("state_key", "state"), "state_key"
-    )
-    f = f.join(bounded(geo, wh.rows.get("dim_state")), "state_key")
-    f = _with_date(f, wh, "hire", {"full_date": "hire_date", "year": "hire_year",
-                                   "quarter": "hire_quarter", "month_name": "hire_month_name"})
-    f = _with_date(f, wh, "birth", {"full_date": "birth_date", "year": "birth_year"})
+    f = _geography(f, wh, ["city", "region", "state", "country"])
+    f = _both_dates(f, wh, ["full_date", "year", "quarter", "month_name"])
     f = f.withColumn("full_name", full_name("first_name", "last_name"))
     return f.select(*DATASET_COLUMNS["mart_employee_flat"])
 
@@ -350,14 +365,8 @@ def role_view_director(wh: Warehouse) -> DataFrame:
     """Director dataset: every attribute, including the full SSN and both dates."""
     f = _with_employee(wh.fact, wh, ["first_name", "last_name", "email", "ssn"])
     f = _with_gender(f, wh)
-    loc = bounded(wh.dims.location, wh.rows.get("dim_location")).select(
-        "location_key", "city", "state_key"
-    )
-    f = f.join(loc, "location_key")
-    geo = _country(wh).join(_dim(wh, "dim_state").select("state_key", "state"), "state_key")
-    f = f.join(bounded(geo, wh.rows.get("dim_state")), "state_key")
-    f = _with_date(f, wh, "hire", {"full_date": "hire_date"})
-    f = _with_date(f, wh, "birth", {"full_date": "birth_date"})
+    f = _geography(f, wh, ["city", "state", "country"])
+    f = _both_dates(f, wh, ["full_date"])
     f = f.withColumn("full_name", full_name("first_name", "last_name"))
     return f.select(*DATASET_COLUMNS["role_view_director"])
 

@@ -432,6 +432,21 @@ def warehouse_checks(wh: Warehouse) -> DataFrame:
     )
 
 
+def verify_warehouse(wh: Warehouse) -> None:
+    """Raise when any key, not-null or reference rule of ``wh`` is broken.
+
+    The checks are independent small jobs, so they are submitted together.
+    """
+    from starloom.plans import checks
+
+    in_parallel(
+        lambda: require_empty(checks.unique_key_violations(wh), "repeated keys"),
+        lambda: require_empty(checks.not_null_counts(wh).filter("null_count > 0"),
+                              "NULLs in required columns"),
+        lambda: require_empty(checks.foreign_key_violations(wh), "orphan references"),
+    )
+
+
 def build_warehouse(spark: SparkSession, staging: DataFrame) -> Warehouse:
     """Check staging, then build dimensions, fact and rejects (not yet written)."""
     staging = as_staging(staging)
@@ -524,7 +539,7 @@ def _write_checked(store, spark, staging, clean, group, copy_staging, verify) ->
         wh = Warehouse(staging=staged if copy_staging else staging, dims=dims, fact=fact,
                        rejects=rejects, rows=dict(tx.row_counts))
         if verify:
-            require_empty(warehouse_checks(wh), "warehouse integrity")
+            verify_warehouse(wh)
         if wh.rows["staging"] != wh.rows["fact_hr"] + wh.rows["fact_rejects"]:
             raise QualityError("staging rows differ from fact rows plus rejects")
     except BaseException:
