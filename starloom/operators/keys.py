@@ -53,11 +53,20 @@ def assign_surrogate_keys(
     key: str,
     order_by: Sequence[str],
     buckets: int | None = None,
+    skew_factor: float = 8.0,
+    chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``key`` (bigint, 1..n, gapless) as the first column of ``df``.
 
     ``order_by`` names the natural columns that define the rows' identity.
     The counting step runs one small job when this function is called.
+
+    Rows equal in every ordering column share a bucket.  When the counts show
+    a bucket holding more than ``skew_factor`` times the mean (many copies of
+    one row), copies are first reduced to one row with a multiplicity, the
+    distinct rows are numbered by their multiplicities, and the copies are
+    regenerated in chunks of ``chunk_rows`` spread over tasks.  Both ways
+    give the same table.
     """
     n_buckets = buckets or key_buckets(df)
     cols = [F.col(c) for c in order_by]
@@ -72,17 +81,40 @@ def assign_surrogate_keys(
         offsets.append((b, running))
         running += counts.get(b, 0)
     spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets, f"{_BUCKET} int, {_OFFSET} long")
-
+    offset_df = F.broadcast(spark.createDataFrame(offsets, f"{_BUCKET} int, {_OFFSET} long"))
     order = [F.col(_HASH)] + [c.asc_nulls_first() for c in cols]
     w = Window.partitionBy(_BUCKET).orderBy(*order)
-    numbered = (
-        tagged.join(F.broadcast(offset_df), _BUCKET)
-        .withColumn(key, (F.col(_OFFSET) + F.row_number().over(w)).cast("long"))
+
+    mean = running / max(len(counts), 1)
+    if counts and max(counts.values()) > max(skew_factor * mean, chunk_rows):
+        return _keys_for_copies(tagged, df.columns, key, order, offset_df, chunk_rows)
+
+    numbered = tagged.join(offset_df, _BUCKET).withColumn(
+        key, (F.col(_OFFSET) + F.row_number().over(w)).cast("long")
     )
     return numbered.select(key, *df.columns)
 
 
+def _keys_for_copies(tagged, columns, key, order, offset_df, chunk_rows):
+    """Number distinct rows by multiplicity, then regenerate copies in chunks."""
+    n = "__copies"
+    distinct = tagged.groupBy(_BUCKET, _HASH, *columns).agg(F.count(F.lit(1)).alias(n))
+    w = (Window.partitionBy(_BUCKET).orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranged = distinct.join(offset_df, _BUCKET).withColumn(
+        "__end", F.col(_OFFSET) + F.sum(n).over(w)
+    ).withColumn("__start", F.col("__end") - F.col(n) + F.lit(1))
+    chunks = ranged.withColumn(
+        "__chunk",
+        F.explode(F.sequence(F.lit(0).cast("long"), ((F.col(n) - 1) / chunk_rows).cast("long"))),
+    )
+    spread = chunks.repartition(_HASH, "__chunk")
+    first = F.col("__start") + F.col("__chunk") * F.lit(chunk_rows)
+    last = F.least(first + F.lit(chunk_rows - 1), F.col("__end"))
+    rows = spread.withColumn(key, F.explode(F.sequence(first, last)))
+    return rows.select(F.col(key).cast("long").alias(key), *columns)
+
+
 def extend_surrogate_keys(
     current: DataFrame,
     candidates: DataFrame,
