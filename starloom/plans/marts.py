@@ -24,7 +24,7 @@ from starloom.plans.hr_model import DATASET_COLUMNS
 from starloom.plans.warehouse import Warehouse
 
 # Largest employee dimension, in rows, that is broadcast to the fact.
-EMPLOYEE_BROADCAST_ROWS = 500_000
+EMPLOYEE_BROADCAST_ROWS = 250_000
 
 
 def _dim(wh: Warehouse, name: str, limit: int | None = None) -> DataFrame:
