@@ -247,7 +247,7 @@ def pay_gap_by_state(wh: Warehouse) -> DataFrame:
         "female_headcount",
         F.col("m").cast("double").alias("male_avg"),
         F.col("f").cast("double").alias("female_avg"),
-        (F.col("f") / F.col("m")).cast("double").alias("ratio"),
+        (F.col("f").cast("double") / F.col("m").cast("double")).alias("ratio"),
     )
 
 

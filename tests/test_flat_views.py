@@ -82,3 +82,25 @@ def test_keyed_tables_match_without_keys(spark, sf_mid, name):
     got = sorted(canon([tuple(r) for r in getattr(Q, name)(spark, sf_mid).select(*names).collect()]),
                  key=sort_key)
     assert got == sorted(canon(rows), key=sort_key)
+
+
+def test_pay_gap_by_state(spark, sf_mid):
+    q = """WITH {{staged}}
+SELECT c_state AS state,
+  count(*) FILTER (WHERE c_gender = 'M') AS m_n, count(*) FILTER (WHERE c_gender = 'F') AS f_n,
+  avg(CAST(amount AS DOUBLE)) FILTER (WHERE c_gender = 'M') AS m_avg,
+  avg(CAST(amount AS DOUBLE)) FILTER (WHERE c_gender = 'F') AS f_avg
+FROM loaded GROUP BY 1"""
+    _, rows = duckdb_rows(sf_mid, q.replace("{{staged}}", sql._text("staged_rows.sql").strip()))
+    want = {r[0]: r[1:] for r in rows}
+    got = {r["state"]: r for r in Q.pay_gap_by_state(spark, sf_mid).collect()}
+    assert got.keys() == want.keys()
+    for state, (m_n, f_n, m_avg, f_avg) in want.items():
+        g = got[state]
+        assert (g["male_headcount"], g["female_headcount"]) == (m_n, f_n)
+        for a, b in ((g["male_avg"], m_avg), (g["female_avg"], f_avg)):
+            assert (a is None and b is None) or abs(a - b) <= 1e-6 * max(1.0, abs(b))
+        if m_avg and f_avg:
+            assert abs(g["ratio"] - f_avg / m_avg) <= 1e-9
+        else:
+            assert g["ratio"] is None
