@@ -43,6 +43,7 @@ from starloom.operators import (
     QualityError,
     assign_surrogate_keys,
     band_join,
+    distinct_members,
     failing_values,
     lookup_key,
     min_survivor,
@@ -200,21 +201,17 @@ def dim_salary_band(spark: SparkSession) -> DataFrame:
 
 def dim_state(clean: DataFrame) -> DataFrame:
     """Distinct normalized state codes, each under the single country (key 1)."""
-    states = clean.filter(F.col("c_state").isNotNull()).select(F.col("c_state").alias("state"))
-    keyed = assign_surrogate_keys(states.distinct(), "state_key", ["state"])
+    states = distinct_members(clean.filter(F.col("c_state").isNotNull()),
+                              {"state": F.col("c_state")})
+    keyed = assign_surrogate_keys(states, "state_key", ["state"])
     return keyed.select("state_key", "state", F.lit(1).cast("long").alias("country_key"))
 
 
 def dim_location(clean: DataFrame, states: DataFrame, state_rows: int | None = None) -> DataFrame:
     """Distinct (city, region, state) under a known state; keyed by (state, city)."""
-    members = (
-        clean.filter(F.col("c_city").isNotNull() & F.col("c_state").isNotNull())
-        .select(
-            F.col("c_city").alias("city"),
-            F.col("c_region").alias("region"),
-            F.col("c_state").alias("state"),
-        )
-        .distinct()
+    members = distinct_members(
+        clean.filter(F.col("c_city").isNotNull() & F.col("c_state").isNotNull()),
+        {"city": F.col("c_city"), "region": F.col("c_region"), "state": F.col("c_state")},
     )
     with_state = lookup_key(
         members, states, {"state": F.col("state")}, "state_key", "inner", state_rows
@@ -225,6 +222,7 @@ def dim_location(clean: DataFrame, states: DataFrame, state_rows: int | None = N
 
 def dim_date(clean: DataFrame, locale: str = "en") -> DataFrame:
     """One row per distinct hire or birth date, with calendar attributes."""
+    # The union of both roles' dates from one scan: explode the pair, then distinct.
     dates = (
         clean.select(F.explode(F.array("c_hire_date", "c_birth_date")).alias("full_date"))
         .filter(F.col("full_date").isNotNull())
