@@ -395,3 +395,53 @@ def salary_band_moves(staging: DataFrame, files: DataFrame, bands: DataFrame) ->
         "file_name",
         "extracted_at",
     )
+
+
+def headcount_changes_by_month(staging: DataFrame, files: DataFrame) -> DataFrame:
+    """Joiners and salary changes per extract month and state.
+
+    Joiners are ids first seen in deliveries (absent from the staged extract),
+    counted in the month of their first record.  Salary changes are the rows
+    of the salary change log, counted in the month of the changing record and
+    the state of that record.
+    """
+    recs = delivered_records(files)
+    joiners = first_records(recs.join(staged_ids(staging), "rec_id", "left_anti")).select(
+        F.trunc(F.col("extracted_at").cast("date"), "month").alias("month"),
+        normalize_code("state").alias("state"),
+        F.lit(1).alias("joiner"),
+        F.lit(0).alias("change"),
+    )
+    states = recs.select("file_name", "line_no", normalize_code("state").alias("state"))
+    changes = delivered_salary_history(staging, files).join(
+        states.distinct(), ["file_name", "line_no"]
+    ).select(
+        F.trunc(F.col("extracted_at").cast("date"), "month").alias("month"),
+        "state",
+        F.lit(0).alias("joiner"),
+        F.lit(1).alias("change"),
+    )
+    return joiners.unionByName(changes).groupBy("month", "state").agg(
+        F.sum("joiner").cast("long").alias("joiners"),
+        F.sum("change").cast("long").alias("salary_changes"),
+    )
+
+
+def location_moves_by_region(staging: DataFrame, files: DataFrame) -> DataFrame:
+    """Employees whose latest delivered record moves them to another region.
+
+    The old region is the smallest trimmed region among the id's staged
+    rows; moves are counted per (old region, new region).
+    """
+    latest = latest_records(delivered_records(files)).select(
+        "rec_id", trim_spaces("region").alias("new_region")
+    ).filter(F.col("new_region").isNotNull() & (F.col("new_region") != ""))
+    old = (
+        staging.withColumn("rec_id", parse_int_id("emp_id"))
+        .filter(F.col("rec_id").isNotNull())
+        .groupBy("rec_id")
+        .agg(F.min(F.nullif(trim_spaces("region"), F.lit(""))).alias("old_region"))
+        .filter(F.col("old_region").isNotNull())
+    )
+    moved = latest.join(old, "rec_id").filter(F.col("old_region") != F.col("new_region"))
+    return moved.groupBy("old_region", "new_region").agg(F.count(F.lit(1)).alias("employees"))

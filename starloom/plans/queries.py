@@ -429,6 +429,14 @@ def salary_band_moves(spark, source_dir):
                                W.dim_salary_band(spark))
 
 
+def headcount_changes_by_month(spark, source_dir):
+    return D.headcount_changes_by_month(_raw(spark, source_dir), _files(spark, source_dir))
+
+
+def location_moves_by_region(spark, source_dir):
+    return D.location_moves_by_region(_raw(spark, source_dir), _files(spark, source_dir))
+
+
 def hr_delivery_upsert(spark, source_dir):
     store = store_for(spark, source_dir)
     return D.write_merged_staging(store, _raw(spark, source_dir), _files(spark, source_dir))

@@ -84,3 +84,36 @@ def test_latest_records_win_by_extract_then_line(spark, sf_mid, files_rows):
             latest[key] = ((extracted, line_no), name, fields[STAGING_COLUMNS.index("salary")])
     delivered = {(r["source"], r["salary"]) for r in merged.filter("source <> 'snapshot'").collect()}
     assert delivered == {(v[1], v[2]) for v in latest.values()}
+
+
+def test_monthly_changes_add_up(spark, sf_mid):
+    changes = Q.headcount_changes_by_month(spark, sf_mid).collect()
+    hires = Q.new_hires_by_state_month(spark, sf_mid).collect()
+    log = Q.delivered_salary_history(spark, sf_mid).count()
+    assert sum(r["joiners"] for r in changes) == sum(r["hires"] for r in hires)
+    assert sum(r["salary_changes"] for r in changes) == log
+
+
+def test_band_moves_cross_band_bounds(spark, sf_mid):
+    import decimal
+
+    from starloom.plans.hr_model import SALARY_BAND_SEED
+
+    def band(v):
+        for label, lo, hi in SALARY_BAND_SEED:
+            if decimal.Decimal(lo) <= v <= decimal.Decimal(hi):
+                return label
+        return None
+
+    rows = Q.salary_band_moves(spark, sf_mid).collect()
+    assert rows
+    for r in rows:
+        assert r["old_band"] == band(r["old_salary"]) or r["old_band"] is None
+        assert r["new_band"] == band(r["new_salary"]) or r["new_band"] is None
+        assert r["old_band"] != r["new_band"]
+        assert r["direction"] == ("up" if r["new_salary"] > r["old_salary"] else "down")
+
+
+def test_region_moves_are_real_moves(spark, sf_mid):
+    rows = Q.location_moves_by_region(spark, sf_mid).collect()
+    assert all(r["old_region"] != r["new_region"] and r["employees"] > 0 for r in rows)
