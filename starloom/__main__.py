@@ -1,7 +1,7 @@
 """Run a named job from the command line.
 
     python -m starloom <job> <source_dir> [--out PATH] [--show N]
-    spark-submit -m starloom ...   (or point spark-submit at this file)
+    spark-submit --py-files starloom.zip starloom/__main__.py <job> <source_dir>
 
 ``<job>`` is any function of :mod:`starloom.plans.queries`, such as
 ``hr_warehouse_build`` or ``top_payroll_states``.  With ``--out`` the result
