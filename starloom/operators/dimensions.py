@@ -16,7 +16,8 @@ def seed_dimension(
     ``schema`` is a DDL string for the non-key columns.
     """
     keyed = [(i + 1, *row) for i, row in enumerate(rows)]
-    return spark.createDataFrame(keyed, f"{key} bigint, {schema}")
+    # A literal list has a fixed size, so one partition always suffices.
+    return spark.createDataFrame(keyed, f"{key} bigint, {schema}").coalesce(1)
 
 
 def distinct_members(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
