@@ -44,36 +44,44 @@ def _wh(spark, source_dir):
 
 # -- dimensions and fact ------------------------------------------------------
 def dim_country(spark, source_dir):
+    """The country dimension: its single member."""
     return _wh(spark, source_dir).dims.country
 
 
 def dim_state(spark, source_dir):
+    """The state dimension: normalized state codes under the country."""
     return _wh(spark, source_dir).dims.state
 
 
 def dim_location(spark, source_dir):
+    """The location dimension with each location's state code."""
     return M.locations(_wh(spark, source_dir)).join(
         _wh(spark, source_dir).dims.location.select("location_key", "state_key"), "location_key"
     ).select("location_key", "city", "region", "state", "state_key")
 
 
 def dim_gender(spark, source_dir):
+    """The gender dimension: M, F and the not-stated member U."""
     return _wh(spark, source_dir).dims.gender
 
 
 def dim_age_band(spark, source_dir):
+    """The age band dimension with inclusive whole-year bounds."""
     return _wh(spark, source_dir).dims.age_band
 
 
 def dim_salary_band(spark, source_dir):
+    """The salary band dimension with inclusive bounds."""
     return _wh(spark, source_dir).dims.salary_band
 
 
 def dim_date(spark, source_dir):
+    """The date dimension: every hire or birth date seen, with calendar attributes."""
     return _wh(spark, source_dir).dims.date
 
 
 def dim_date_portuguese(spark, source_dir):
+    """The date dimension with Brazilian Portuguese month and weekday names."""
     from starloom.functions.dates import month_name, weekday_name
 
     d = _wh(spark, source_dir).dims.date
@@ -83,22 +91,27 @@ def dim_date_portuguese(spark, source_dir):
 
 
 def dim_employee(spark, source_dir):
+    """The employee dimension: one merged row per integer id."""
     return _wh(spark, source_dir).dims.employee
 
 
 def fact_hr(spark, source_dir):
+    """The fact in natural values (codes, labels and dates instead of keys)."""
     return M.fact_rows(_wh(spark, source_dir))
 
 
 def fact_rejects(spark, source_dir):
+    """Staged rows that miss the fact, with the first reason each fails."""
     return _wh(spark, source_dir).rejects
 
 
 def fact_employee_keys(spark, source_dir):
+    """The fact's surrogate keys into every dimension."""
     return M.fact_keys(_wh(spark, source_dir))
 
 
 def layer_row_counts(spark, source_dir):
+    """Rows in staging, the fact and the eight dimensions."""
     wh = _wh(spark, source_dir)
     return labelled_counts({layer: wh.table(layer) for layer in LAYERS}, "layer", "row_count")
 
@@ -123,177 +136,220 @@ def hr_load_reconciliation(spark, source_dir):
 
 # -- marts and reports --------------------------------------------------------
 def mart_employee_flat(spark, source_dir):
+    """The flat mart: every fact row with all its dimensions spelled out."""
     return M.mart_employee_flat(_wh(spark, source_dir))
 
 
 def mart_salary_by_state(spark, source_dir):
+    """Headcount and salary statistics per state and region."""
     return M.mart_salary_by_state(_wh(spark, source_dir))
 
 
 def top_payroll_states(spark, source_dir):
+    """The ten state and region groups with the largest payroll."""
     return M.top_payroll_states(_wh(spark, source_dir))
 
 
 def mart_hires_by_quarter(spark, source_dir):
+    """Hires and mean salary per hire year and quarter."""
     return M.mart_hires_by_quarter(_wh(spark, source_dir))
 
 
 def hires_report_sorted(spark, source_dir):
+    """The hires mart ordered by year, then quarter."""
     return M.hires_report_sorted(_wh(spark, source_dir))
 
 
 def mart_band_by_gender(spark, source_dir):
+    """Headcount and mean salary per salary band and gender."""
     return M.mart_band_by_gender(_wh(spark, source_dir))
 
 
 def band_gender_report_sorted(spark, source_dir):
+    """The band by gender mart ordered as text on both labels."""
     return M.band_gender_report_sorted(_wh(spark, source_dir))
 
 
 def mart_preview(spark, source_dir):
+    """Any ten rows of the flat mart."""
     return M.mart_preview(_wh(spark, source_dir))
 
 
 def headcount_by_age_band_gender(spark, source_dir):
+    """Workforce pyramid: headcount and mean salary per age band and gender."""
     return M.headcount_by_age_band_gender(_wh(spark, source_dir))
 
 
 def payroll_by_region(spark, source_dir):
+    """Headcount, states and payroll per region."""
     return M.payroll_by_region(_wh(spark, source_dir))
 
 
 def raise_by_salary_band(spark, source_dir):
+    """Mean last raise and rows with a raise per salary band."""
     return M.raise_by_salary_band(_wh(spark, source_dir))
 
 
 def pay_gap_by_state(spark, source_dir):
+    """Mean pay of men and women per state and the ratio of the means."""
     return M.pay_gap_by_state(_wh(spark, source_dir))
 
 
 def tenure_by_state_band(spark, source_dir):
+    """Mean tenure and age per state and salary band."""
     return M.tenure_by_state_band(_wh(spark, source_dir))
 
 
 def hires_by_weekday(spark, source_dir):
+    """Hires and mean salary per ISO weekday of the hire date."""
     return M.hires_by_weekday(_wh(spark, source_dir))
 
 
 def distinct_employees_by_state(spark, source_dir):
+    """Fact rows, distinct employees and repeated ids per state."""
     return M.distinct_employees_by_state(_wh(spark, source_dir))
 
 
 def city_case_variants(spark, source_dir):
+    """Locations that differ only in the letter case of the city."""
     return M.city_case_variants(_wh(spark, source_dir))
 
 
 def unused_dimension_members(spark, source_dir):
+    """Per dimension, its members and those no fact row uses."""
     return M.unused_dimension_members(_wh(spark, source_dir))
 
 
 def role_view_employee(spark, source_dir):
+    """The employee role's directory: no pay, e-mail or SSN."""
     return M.role_view_employee(_wh(spark, source_dir))
 
 
 def role_view_hr(spark, source_dir):
+    """The HR role's dataset: pay and contact data, SSN masked."""
     return M.role_view_hr(_wh(spark, source_dir))
 
 
 def role_view_director(spark, source_dir):
+    """The director role's dataset: every attribute, full SSN included."""
     return M.role_view_director(_wh(spark, source_dir))
 
 
 # -- checks -------------------------------------------------------------------
 def check_unique_keys(spark, source_dir):
+    """Repeated values of every primary or unique key."""
     return C.unique_key_violations(_wh(spark, source_dir))
 
 
 def check_not_null(spark, source_dir):
+    """NULL counts of every required column."""
     return C.not_null_counts(_wh(spark, source_dir))
 
 
 def check_foreign_key(spark, source_dir):
+    """Child key values without a parent row, for every reference."""
     return C.foreign_key_violations(_wh(spark, source_dir))
 
 
 def check_type_fit_staging(spark, source_dir):
+    """Staged values that cannot take their warehouse type."""
     return W.type_violations(_raw(spark, source_dir))
 
 
 def check_unique_location(spark, source_dir):
+    """City and state pairs whose rows name more than one region."""
     return W.location_conflicts(W.clean_extract(_raw(spark, source_dir)))
 
 
 def check_type_fit_deliveries(spark, source_dir):
+    """Delivered values that cannot take their warehouse type, by file and line."""
     return D.delivery_type_violations(_files(spark, source_dir))
 
 
 # -- staging reports ----------------------------------------------------------
 def staging_column_profile(spark, source_dir):
+    """NULLs, blanks, distinct values and lengths of all 37 staged columns."""
     return S.staging_column_profile(_raw(spark, source_dir))
 
 
 def duplicate_staging_rows(spark, source_dir):
+    """Staged rows repeated exactly, with their counts."""
     return S.duplicate_staging_rows(_raw(spark, source_dir))
 
 
 def state_spelling_variants(spark, source_dir):
+    """Raw spellings of each state code and their rows."""
     return S.state_spelling_variants(_raw(spark, source_dir))
 
 
 def unknown_gender_codes(spark, source_dir):
+    """Raw gender texts that map to no gender member."""
     return S.unknown_gender_codes(_raw(spark, source_dir))
 
 
 def band_gap_report(spark, source_dir):
+    """Ages and salaries that fall between or outside the bands."""
     return S.band_gap_report(_raw(spark, source_dir))
 
 
 def shared_ssn_ids(spark, source_dir):
+    """SSNs held by two or more employee ids."""
     return S.shared_identifier_ids(_raw(spark, source_dir), "ssn")
 
 
 def shared_email_ids(spark, source_dir):
+    """E-mail addresses held by two or more employee ids."""
     return S.shared_identifier_ids(_raw(spark, source_dir), "email")
 
 
 def employee_attribute_conflicts(spark, source_dir):
+    """Ids whose staged rows disagree on an attribute, and the value kept."""
     return S.employee_attribute_conflicts(_raw(spark, source_dir))
 
 
 def employee_merge_report(spark, source_dir):
+    """Ids that several staged rows collapse into, with the counts behind them."""
     return S.employee_merge_report(_raw(spark, source_dir), _wh(spark, source_dir))
 
 
 def employee_identity_clusters(spark, source_dir):
+    """Ids linked into one person through shared SSNs or e-mail addresses."""
     return I.employee_identity_clusters(_raw(spark, source_dir))
 
 
 def approx_staging_cardinality(spark, source_dir):
+    """Estimated distinct ids, SSNs and e-mail addresses in staging."""
     return S.approx_staging_cardinality(_raw(spark, source_dir))
 
 
 # -- estimates and models -----------------------------------------------------
 def approx_distinct_employees_by_state(spark, source_dir):
+    """Estimated distinct employees per state."""
     return AN.approx_distinct_employees_by_state(_wh(spark, source_dir))
 
 
 def approx_salary_quantiles_by_state(spark, source_dir):
+    """Approximate salary quartiles and 90th percentile per state."""
     return AN.approx_salary_quantiles_by_state(_wh(spark, source_dir))
 
 
 def approx_top_cities(spark, source_dir):
+    """Locations holding at least one percent of the fact rows."""
     return AN.approx_top_cities(_wh(spark, source_dir))
 
 
 def equal_count_salary_bands(spark, source_dir):
+    """Five data-driven salary bands with about equal row counts."""
     return AN.equal_count_salary_bands(_wh(spark, source_dir))
 
 
 def salary_prediction(spark, source_dir):
+    """Salary predicted from age, tenure and location for every fact row."""
     return AN.salary_prediction(_wh(spark, source_dir))
 
 
 def salary_outliers(spark, source_dir):
+    """Fact rows whose salary is implausible for their age band and state."""
     return AN.salary_outliers(_wh(spark, source_dir))
 
 
@@ -370,6 +426,7 @@ def hr_mart_publish(spark, source_dir):
 
 
 def publish_for_role(spark, source_dir):
+    """Write each role's granted datasets to its own location; returns the grants written."""
     store = store_for(spark, source_dir)
     rows = A.publish_for_role(store, _wh(spark, source_dir), _access(spark, source_dir))
     return spark.createDataFrame(rows, "role string, dataset string, row_count long")
@@ -384,60 +441,74 @@ def secret_columns_check(spark, source_dir):
 
 
 def role_access_matrix(spark, source_dir):
+    """Every role and published dataset, and whether the role may read it."""
     return A.role_access_matrix(_access(spark, source_dir))
 
 
 def role_column_exposure(spark, source_dir):
+    """Every column each role can read, and whether it is sensitive."""
     return A.role_column_exposure(_access(spark, source_dir))
 
 
 # -- deliveries ---------------------------------------------------------------
 def hr_csv_ingest(spark, source_dir):
+    """Parse and publish the delivery lines; returns the staged rows."""
     return D.write_ingest(store_for(spark, source_dir), _files(spark, source_dir))
 
 
 def csv_quarantine_lines(spark, source_dir):
+    """Delivery lines that cannot be staged, with the reason."""
     return D.ingest_deliveries(_files(spark, source_dir))[1]
 
 
 def delivery_file_inventory(spark, source_dir):
+    """Per file arrival: line counts, bad lines, header check and lag."""
     return D.delivery_file_inventory(_files(spark, source_dir))
 
 
 def late_deliveries(spark, source_dir):
+    """File arrivals that came late or after a later extract."""
     return D.late_deliveries(_files(spark, source_dir))
 
 
 def resent_files(spark, source_dir):
+    """Files delivered more than once, and whether the copies agree."""
     return D.resent_files(_files(spark, source_dir))
 
 
 def delivered_salary_history(spark, source_dir):
+    """Salary changes per employee across delivery files."""
     return D.delivered_salary_history(_raw(spark, source_dir), _files(spark, source_dir))
 
 
 def employee_transfers(spark, source_dir):
+    """Ids whose latest delivered location is new to them."""
     return D.employee_transfers(_raw(spark, source_dir), _files(spark, source_dir))
 
 
 def new_hires_by_state_month(spark, source_dir):
+    """Ids first seen in deliveries, per state and month."""
     return D.new_hires_by_state_month(_raw(spark, source_dir), _files(spark, source_dir))
 
 
 def salary_band_moves(spark, source_dir):
+    """Ids whose latest delivered salary falls in another band."""
     return D.salary_band_moves(_raw(spark, source_dir), _files(spark, source_dir),
                                W.dim_salary_band(spark))
 
 
 def headcount_changes_by_month(spark, source_dir):
+    """Joiners and salary changes per extract month and state."""
     return D.headcount_changes_by_month(_raw(spark, source_dir), _files(spark, source_dir))
 
 
 def location_moves_by_region(spark, source_dir):
+    """Employees moved between regions by their latest record."""
     return D.location_moves_by_region(_raw(spark, source_dir), _files(spark, source_dir))
 
 
 def hr_delivery_upsert(spark, source_dir):
+    """Publish the extract merged with the latest delivered records."""
     store = store_for(spark, source_dir)
     return D.write_merged_staging(store, _raw(spark, source_dir), _files(spark, source_dir))
 
@@ -447,17 +518,20 @@ def _merged(spark, source_dir):
 
 
 def dim_employee_upsert(spark, source_dir):
+    """Publish the employee dimension over merged staging, keeping keys."""
     store = store_for(spark, source_dir)
     return INC.write_employee_upsert(store, _wh(spark, source_dir), _merged(spark, source_dir))
 
 
 def fact_incremental_load(spark, source_dir):
+    """Extend the dimensions and reload the fact from merged staging."""
     store = store_for(spark, source_dir)
     new = INC.write_incremental(store, _wh(spark, source_dir), _merged(spark, source_dir))
     return M.fact_rows(new)
 
 
 def dim_employee_history(spark, source_dir):
+    """Versioned salary, city and state per employee."""
     return INC.employee_history(_raw(spark, source_dir), _files(spark, source_dir))
 
 
