@@ -42,7 +42,11 @@ def identity_edges(staging: DataFrame) -> DataFrame:
 
 
 def connected_ids(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, label): label is the smallest id of the id's component."""
+    """(id, label): label is the smallest id of the id's component.
+
+    The edges are checkpointed once, so no round re-derives them.
+    """
+    edges = edges.checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
         token_label = edges.join(labels, "id").groupBy("token").agg(
