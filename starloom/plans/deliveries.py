@@ -307,7 +307,8 @@ def delivered_salary_history(staging: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("rec_id")
         .agg(F.max(parse_decimal("salary")).alias("start_amount"))
     )
-    seq = neighbour_values(recs, "rec_id", "extracted_at", ["extracted_at", "line_no"], ["amount"])
+    seq = neighbour_values(recs, "rec_id", "extracted_at",
+                           ["extracted_at", "line_no", "file_name"], ["amount"])
     seq = seq.join(start, "rec_id", "left").withColumn(
         "prev", F.when(F.col("is_first"), F.col("start_amount")).otherwise(F.col("previous_amount"))
     )
