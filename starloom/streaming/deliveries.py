@@ -100,10 +100,23 @@ def start_staging(stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
 
 
 def read_staged(spark: SparkSession, out: str) -> DataFrame:
+    """Staged rows written by :func:`start_staging`.
+
+    Each (file_name, line_no) is staged once, so a batch replayed after a
+    crash between its commit and its success marker is read only once.
+    """
     schema = "file_name string, line_no bigint, " + ", ".join(
         f"{c} string" for c in D.STAGING_COLUMNS
     )
-    return _read_log(spark, f"{out}/staged", schema).drop("batch_id")
+    rows = _read_log(spark, f"{out}/staged", schema)
+    return rows.dropDuplicates(["file_name", "line_no"]).drop("batch_id")
+
+
+def read_staging_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Quarantined lines written by :func:`start_staging`, once per (file_name, line_no)."""
+    rows = _read_log(spark, f"{out}/quarantine", "file_name string, received_at timestamp_ntz, "
+                     "line_no bigint, reason string, fields int")
+    return rows.dropDuplicates(["file_name", "line_no"]).drop("batch_id")
 
 
 # -- latest salary per employee ------------------------------------------------

@@ -85,7 +85,7 @@ def test_staging_stream_counts_redelivered_lines_once(spark, root):
     run(job)
     staged = S.read_staged(spark, f"{root}/out").collect()
     assert [(r["file_name"], r["line_no"], r["emp_id"]) for r in staged] == [("f1.csv", 2, "1")]
-    bad = spark.read.parquet(f"{root}/out/quarantine").collect()
+    bad = S.read_staging_quarantine(spark, f"{root}/out").collect()
     assert [(r["line_no"], r["reason"]) for r in bad] == [(3, "empty")]
 
 
