@@ -89,3 +89,36 @@ def test_published_marts_are_session_views(spark, sf_small):
     counts = {r["dataset"]: r["row_count"] for r in Q.hr_mart_publish(spark, sf_small).collect()}
     for name, n in counts.items():
         assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == n
+
+
+def test_key_numbering_never_uses_one_partition(spark, sf_small):
+    from starloom.operators import assign_surrogate_keys
+
+    raw = spark.read.parquet(f"{sf_small}/hr_raw.parquet")
+    keyed = assign_surrogate_keys(raw.select("emp_id", "salary"), "k", ["emp_id", "salary"])
+    text = plan_text(keyed)
+    assert "SinglePartition" not in text
+    assert "BroadcastHashJoin" in text
+
+
+def test_odd_tables_stop_the_build_but_not_the_checks(spark, data_root):
+    import uuid
+
+    from starloom.operators import QualityError
+    from starloom.plans import queries as Q
+    from starloom.plans import warehouse as W
+    from starloom.session import shared_dir
+    from starloom.sources.store import DatasetStore
+
+    odd = os.path.join(data_root, "odd")
+    conflicts = Q.check_unique_location(spark, odd).collect()
+    assert conflicts and all(r["regions"] >= 2 for r in conflicts)
+    store = DatasetStore(spark, f"{shared_dir(spark)}/odd-{uuid.uuid4().hex[:8]}")
+    with pytest.raises(QualityError):
+        W.write_warehouse(store, spark.read.parquet(f"{odd}/hr_raw.parquet"))
+    assert store.latest("warehouse") is None
+    profile = Q.staging_column_profile(spark, odd).collect()
+    assert len(profile) == len(STAGING_COLUMNS)
+    staged, bad = (x.count() for x in Q.D.ingest_deliveries(spark.read.parquet(f"{odd}/hr_files.parquet")))
+    lines = spark.read.parquet(f"{odd}/hr_files.parquet")
+    assert staged + bad + lines.filter("line_no = 1").count() == lines.count()
