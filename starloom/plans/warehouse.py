@@ -61,7 +61,7 @@ from starloom.plans.hr_model import (
     SALARY_BAND_SEED,
     UNKNOWN_GENDER,
 )
-from starloom.session import in_parallel
+from starloom.session import in_parallel, worth_caching
 from starloom.sources.staging import LOADED_COLUMNS, as_staging
 
 # Natural columns of a fact row; their order defines the fact's key order.
@@ -484,18 +484,24 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
     the written tables and their measured sizes.
 
     The cleaned extract feeds the checks, four dimensions, the fact and the
-    rejects, so it is cached for the duration of the build (recomputing a
-    lost block only re-reads its input split).  ``verify=False`` skips the
-    post-write integrity checks, which guard against defects of the build
-    itself rather than of the data.
+    rejects.  When its planned size is below the cache limit it is cached for
+    the duration of the build (recomputing a lost block only re-reads its
+    input split); larger extracts are re-read by each step, which reads only
+    the columns it needs.  ``verify=False`` skips the post-write integrity
+    checks, which guard against defects of the build itself rather than of
+    the data.
     """
     spark = store.spark
     staging = as_staging(staging)
-    clean = clean_extract(staging).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean_extract(staging)
+    cached = worth_caching(staging)
+    if cached:
+        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _write_checked(store, spark, staging, clean, group, copy_staging, verify)
     finally:
-        clean.unpersist()
+        if cached:
+            clean.unpersist()
 
 
 def _write_checked(store, spark, staging, clean, group, copy_staging, verify) -> Warehouse:
