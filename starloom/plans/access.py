@@ -77,7 +77,7 @@ def publish_marts(store, wh: Warehouse, group: str = "marts", views: bool = True
     spark = store.spark
     if views:
         for name in pub.row_counts:
-            spark.read.parquet(f"{pub.path}/{name}").createOrReplaceTempView(name)
+            spark.read.parquet(pub.table_path(name)).createOrReplaceTempView(name)
     rows = [(name, pub.row_counts[name]) for name in marts(wh)]
     names = spark.createDataFrame(rows, "dataset string, row_count long")
     return names
@@ -125,7 +125,7 @@ def role_publications(store, roles: list[str]) -> dict[str, dict[str, DataFrame]
         pub = store.latest(_role_group(role))
         if pub is None:
             continue
-        out[role] = {d: store.spark.read.parquet(f"{pub.path}/{d}") for d in pub.row_counts}
+        out[role] = {d: store.spark.read.parquet(pub.table_path(d)) for d in pub.row_counts}
     return out
 
 

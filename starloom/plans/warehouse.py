@@ -370,6 +370,8 @@ class Warehouse:
     fact: DataFrame
     rejects: DataFrame
     rows: dict = field(default_factory=dict)
+    group: str | None = None
+    publication: object = None
 
     def table(self, name: str) -> DataFrame:
         return {
@@ -528,7 +530,7 @@ def _write_checked(store, spark, staging, clean, group, copy_staging, verify) ->
         if copy_staging:
             steps.append(lambda: tx.write("staging", staging))
         else:
-            steps.append(lambda: tx.row_counts.__setitem__("staging", staging.count()))
+            steps.append(lambda: tx.record_count("staging", staging.count()))
         (states, locations), dates, employees, country, gender, age, salary, staged = in_parallel(
             *steps
         )
@@ -549,7 +551,8 @@ def _write_checked(store, spark, staging, clean, group, copy_staging, verify) ->
     except BaseException:
         tx.abort()
         raise
-    tx.commit()
+    wh.publication = tx.commit()
+    wh.group = group
     return wh
 
 
@@ -561,13 +564,14 @@ def read_warehouse(store, group: str = "warehouse") -> Warehouse:
     spark = store.spark
 
     def read(name):
-        return spark.read.parquet(f"{pub.path}/{name}")
+        return spark.read.parquet(pub.table_path(name))
 
     dims = Dimensions(**{attr: read(name) for name, attr in _DIM_ATTRS.items()},
                       rows={n: pub.row_counts[n] for n in _DIM_ATTRS})
-    staging = read("staging") if "staging" in pub.row_counts else None
+    staging = read("staging") if pub.paths.get("staging") else None
     return Warehouse(staging=staging, dims=dims, fact=read("fact_hr"),
-                     rejects=read("fact_rejects"), rows=dict(pub.row_counts))
+                     rejects=read("fact_rejects"), rows=dict(pub.row_counts), group=group,
+                     publication=pub)
 
 
 def layer_counts(wh: Warehouse) -> list[tuple[str, int]]:

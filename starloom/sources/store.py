@@ -12,7 +12,10 @@ unreferenced folder behind.
 Layout under ``root``::
 
     <group>/versions/<version>/<table>/   table data
-    <group>/commits/<version>/            commit record (tables and row counts)
+    <group>/commits/<version>/            commit record (table, row count, path)
+
+A version may carry a table of an earlier version forward unchanged: its
+commit record then points at the earlier folder, so nothing is copied.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
         T.StructField("row_count", T.LongType(), False),
+        T.StructField("path", T.StringType(), False),
     ]
 )
 
@@ -44,6 +48,10 @@ class Publication:
     version: str
     path: str
     row_counts: dict[str, int]
+    paths: dict[str, str]
+
+    def table_path(self, table: str) -> str:
+        return self.paths[table]
 
 
 class DatasetStore:
@@ -88,7 +96,9 @@ class DatasetStore:
             if self._exists(f"{commits}/{version}/_SUCCESS"):
                 rows = self.spark.read.parquet(f"{commits}/{version}").collect()
                 counts = {r["table_name"]: int(r["row_count"]) for r in rows}
-                return Publication(version, f"{self.root}/{group}/versions/{version}", counts)
+                paths = {r["table_name"]: r["path"] for r in rows}
+                return Publication(version, f"{self.root}/{group}/versions/{version}", counts,
+                                   paths)
         return None
 
     def read(self, group: str, table: str) -> DataFrame:
@@ -96,7 +106,7 @@ class DatasetStore:
         pub = self.latest(group)
         if pub is None or table not in pub.row_counts:
             raise LookupError(f"no published table {group}/{table} under {self.root}")
-        return self.spark.read.parquet(f"{pub.path}/{table}")
+        return self.spark.read.parquet(pub.table_path(table))
 
 
 class Transaction:
@@ -108,6 +118,7 @@ class Transaction:
         self.version = version
         self.path = f"{store.root}/{group}/versions/{version}"
         self.row_counts: dict[str, int] = {}
+        self.paths: dict[str, str] = {}
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as ``table`` of this version and return it read back."""
@@ -115,17 +126,29 @@ class Transaction:
         df.write.mode("errorifexists").parquet(target)
         written = self.store.spark.read.parquet(target)
         self.row_counts[table] = written.count()
+        self.paths[table] = target
         return written
 
+    def record_count(self, table: str, rows: int) -> None:
+        """Record the row count of a table this version does not store (its input)."""
+        self.row_counts[table] = int(rows)
+        self.paths[table] = ""
+
+    def keep(self, table: str, earlier: Publication) -> DataFrame:
+        """Carry ``table`` of an earlier publication into this version unchanged."""
+        self.row_counts[table] = earlier.row_counts[table]
+        self.paths[table] = earlier.table_path(table)
+        return self.store.spark.read.parquet(self.paths[table])
+
     def commit(self) -> Publication:
         """Record the version; readers switch to it from now on."""
         spark = self.store.spark
-        rows = sorted(self.row_counts.items())
+        rows = sorted((t, n, self.paths[t]) for t, n in self.row_counts.items())
         record = spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").parquet(
             f"{self.store.root}/{self.group}/commits/{self.version}"
         )
-        return Publication(self.version, self.path, dict(self.row_counts))
+        return Publication(self.version, self.path, dict(self.row_counts), dict(self.paths))
 
     def abort(self) -> None:
         """Remove the folders this transaction wrote; nothing was published."""
