@@ -109,3 +109,16 @@ def test_publication_writes_only_granted_datasets(spark, sf_mid):
               spark.read.parquet(f"{sf_mid}/hr_access.parquet").select("role", "dataset").distinct().collect()}
     assert {(r["role"], r["dataset"]) for r in published} == grants
     assert Q.secret_columns_check(spark, sf_mid).count() == 0
+
+
+def test_salary_outliers_flag_far_salaries(spark, sf_mid, wh):
+    rows = Q.salary_outliers(spark, sf_mid).collect()
+    assert len(rows) == wh.rows["fact_hr"]
+    assert len({r["fact_key"] for r in rows}) == len(rows)
+    for r in rows:
+        assert r["is_outlier"] == (abs(r["robust_z"]) > 5.0)
+    flagged = [r for r in rows if r["is_outlier"]]
+    assert flagged
+    # Salaries far above every band's usual range are among the flagged rows.
+    top = max(rows, key=lambda r: r["salary"])
+    assert top["is_outlier"]
