@@ -22,9 +22,18 @@ def store_for(spark: SparkSession, source_dir: str) -> DatasetStore:
     return DatasetStore(spark, warehouse_root(spark, source_dir))
 
 
+def _key(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    return (spark.sparkContext.applicationId, warehouse_root(spark, source_dir))
+
+
+def remember(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
+    """Let later reports of this application read ``wh``, a complete build of ``source_dir``."""
+    _BUILDS[_key(spark, source_dir)] = wh
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse built from ``source_dir``'s extract, built at most once per application."""
-    key = (spark.sparkContext.applicationId, warehouse_root(spark, source_dir))
+    key = _key(spark, source_dir)
     wh = _BUILDS.get(key)
     if wh is None:
         staging = read_table(spark, source_dir, "hr_raw")

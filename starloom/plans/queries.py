@@ -21,7 +21,7 @@ from starloom.plans import incremental as INC
 from starloom.plans import marts as M
 from starloom.plans import staging_reports as S
 from starloom.plans import warehouse as W
-from starloom.plans.context import store_for, warehouse_for
+from starloom.plans.context import remember, store_for, warehouse_for
 from starloom.plans.hr_model import LAYERS, REJECT_REASONS
 from starloom.sources.staging import read_table
 
@@ -358,6 +358,7 @@ def hr_warehouse_build(spark, source_dir):
     """Full rebuild: check, write every layer as a new version, report row counts."""
     store = store_for(spark, source_dir)
     wh = W.write_warehouse(store, _raw(spark, source_dir), group="warehouse")
+    remember(spark, source_dir, wh)
     return spark.createDataFrame(W.layer_counts(wh), "layer string, row_count long")
 
 
