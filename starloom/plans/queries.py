@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import QualityError, labelled_counts, require_empty
+from starloom.operators import QualityError, labelled_counts
 from starloom.plans import access as A
 from starloom.plans import analytics as AN
 from starloom.plans import checks as C

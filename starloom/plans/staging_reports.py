@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import EXACT, normalize_code, to_measure
 from starloom.plans.hr_model import AGE_BAND_SEED, SALARY_BAND_SEED, UNKNOWN_GENDER
-from starloom.plans.warehouse import Warehouse, clean_extract, dim_employee
+from starloom.plans.warehouse import Warehouse, clean_extract
 from starloom.sources.staging import STAGING_COLUMNS, as_staging
 
 

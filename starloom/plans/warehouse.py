@@ -47,9 +47,6 @@ from starloom.operators import (
     failing_values,
     lookup_key,
     min_survivor,
-    null_counts,
-    orphan_keys,
-    repeated_keys,
     require_empty,
     seed_dimension,
 )
@@ -418,20 +415,6 @@ def build_dimensions(spark: SparkSession, clean: DataFrame) -> Dimensions:
     )
 
 
-def warehouse_checks(wh: Warehouse) -> DataFrame:
-    """All key, not-null and reference violations of a built warehouse as one frame."""
-    from starloom.plans import checks
-
-    def as_text(df, kind):
-        return df.select(F.lit(kind).alias("check"), F.to_json(F.struct("*")).alias("detail"))
-
-    return (
-        as_text(checks.unique_key_violations(wh), "unique")
-        .unionByName(as_text(checks.not_null_counts(wh).filter("null_count > 0"), "not_null"))
-        .unionByName(as_text(checks.foreign_key_violations(wh), "foreign_key"))
-    )
-
-
 def verify_warehouse(wh: Warehouse) -> None:
     """Raise when any key, not-null or reference rule of ``wh`` is broken.
 
