@@ -199,7 +199,12 @@ def resent_files(files: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received"),
         F.count(F.lit(1)).alias("rows"),
     )
-    distinct_rows = files.distinct().groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct"))
+    # Rows equal in (file_name, line_no, received_at) are copies of one row, so
+    # distinct rows are counted on those keys without shuffling the line text.
+    distinct_rows = (
+        files.select("file_name", "line_no", "received_at").distinct()
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct"))
+    )
     coverage = (
         files.select("file_name", "received_at", "line_no", "line").distinct()
         .groupBy("file_name", "line_no", "line")
