@@ -21,3 +21,22 @@ def test_query_matches_reference_sql(spark, sf_mid, name):
         assert got == want
     else:
         assert sorted(got, key=sort_key) == sorted(want, key=sort_key)
+
+
+# Queries that need no warehouse also run on the odd tables (nulls, repeats,
+# ambiguous locations) and must still equal their reference SQL there.
+WITHOUT_WAREHOUSE = [
+    "state_spelling_variants", "unknown_gender_codes", "shared_ssn_ids", "shared_email_ids",
+    "duplicate_staging_rows", "staging_column_profile", "check_unique_location", "band_gap_report",
+    "employee_attribute_conflicts", "late_deliveries", "resent_files", "role_access_matrix",
+]
+
+
+@pytest.mark.parametrize("name", WITHOUT_WAREHOUSE)
+def test_query_matches_reference_sql_on_odd_tables(spark, data_root, name):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    got = canon([tuple(r) for r in getattr(Q, name)(spark, odd).collect()])
+    _, want = duckdb_rows(odd, sql.statement(name))
+    assert sorted(got, key=sort_key) == sorted(canon(want), key=sort_key)
