@@ -93,3 +93,18 @@ def test_delivery_findings_match_python(spark, sf_mid):
     got = sorted(tuple(r) for r in Q.check_type_fit_deliveries(spark, sf_mid).collect())
     assert got == sorted((n, l, c, v) for n, _, l, c, v in want)
     assert got
+
+
+def test_reference_sql_agrees_on_made_up_values(spark):
+    import pandas as pd
+
+    from starloom.plans import sql
+
+    bad = [{"emp_id": "E-77"}, {"salary": ""}, {"weight_in_kgs": "1000"}, {"last_hike_percent": "n/a"},
+           {"date_of_joining": "2/30/2026"}, {"age_in_yrs": "NaN"}, {"age_in_company": ""}]
+    rows = [row(1, {})] + [row(i + 2, ch) for i, ch in enumerate(bad)]
+    con = duckdb.connect()
+    con.register("hr_raw", pd.DataFrame(rows, columns=STAGING_COLUMNS))
+    want = {(c, v, n) for c, v, n in con.execute(sql.statement("check_type_fit_staging")).fetchall()}
+    got = {tuple(r) for r in type_violations(staging_frame(spark, rows)).collect()}
+    assert got == want and len(got) == 6
