@@ -4,7 +4,7 @@ A key is the row's rank in a total order of its natural columns.  Numbering
 ``1..n`` with one unpartitioned window would move every row into one task, so
 the order used is ``(xxhash64(natural columns), natural columns)``: the hash
 spreads rows evenly, and its top bits give order-preserving buckets without
-sampling.  One small aggregate counts rows per bucket, the driver turns the
+sampling.  One small aggregate counts rows per bucket, Spark's driver turns the
 counts into offsets (one number per bucket), and a window partitioned by
 bucket numbers rows inside each bucket.  Because buckets follow from the row
 values alone, every evaluation and every partitioning of the input gives the

@@ -1,5 +1,5 @@
 WITH {{staged}},
-judged AS (
+classified AS (
   SELECT clean.*,
     CASE
       WHEN c_emp_id IS NULL OR salary IS NULL OR c_hire IS NULL OR c_birth IS NULL THEN 'missing_required'
@@ -11,4 +11,4 @@ judged AS (
     END AS reason
   FROM clean
 )
-SELECT reason, emp_id, state, city, gender, age_in_yrs, salary FROM judged WHERE reason IS NOT NULL
+SELECT reason, emp_id, state, city, gender, age_in_yrs, salary FROM classified WHERE reason IS NOT NULL

@@ -11,10 +11,10 @@ overtaken AS (
     ON g.extracted_at > d.extracted_at AND g.first_received < d.received_at
   GROUP BY 1, 2
 ),
-judged AS (
+classified AS (
   SELECT d.file_name, d.extracted_at, d.received_at,
     (epoch_us(d.received_at) - epoch_us(d.extracted_at)) / 3600000000.0 AS lag_hours,
     coalesce(o.overtaken, 0) AS overtaken
   FROM deliveries d LEFT JOIN overtaken o USING (file_name, received_at)
 )
-SELECT * FROM judged WHERE lag_hours > 24 OR overtaken > 0
+SELECT * FROM classified WHERE lag_hours > 24 OR overtaken > 0
