@@ -229,9 +229,11 @@ def delivered_records(files: DataFrame) -> DataFrame:
     """Staged delivery records with an integer id, redelivered copies counted once.
 
     Adds ``extracted_at`` and ``rec_id`` (the integer value of the trimmed id).
+    Parsing depends on the line text alone, so copies are dropped on the raw
+    line before parsing: the shuffle carries one string per line, not 37.
     """
-    parsed = parse_deliveries(files)
-    rows = staged_lines(parsed, keep=("extracted_at",)).distinct()
+    lines = files.select("file_name", "extracted_at", "line_no", "line").distinct()
+    rows = staged_lines(parse_deliveries(lines), keep=("extracted_at",))
     return rows.withColumn("rec_id", parse_int_id("emp_id")).filter(F.col("rec_id").isNotNull())
 
 
