@@ -101,7 +101,7 @@ def test_key_numbering_never_uses_one_partition(spark, sf_small):
     assert "BroadcastHashJoin" in text
 
 
-def test_odd_tables_stop_the_build_but_not_the_checks(spark, data_root):
+def test_odd_tables_stop_the_build_but_not_staging_reports(spark, data_root):
     import uuid
 
     from starloom.operators import QualityError
