@@ -68,15 +68,31 @@ def ingest_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_ingest(store, files: DataFrame, group: str = "deliveries") -> DataFrame:
-    """Parse the delivery lines and publish staged and quarantined rows together."""
-    staged, quarantined = ingest_deliveries(files)
+    """Parse the delivery lines and publish staged and quarantined rows together.
+
+    Both outputs come from one parse, cached while the input is small; the
+    two writes run side by side and are published in one commit.
+    """
+    from pyspark import StorageLevel
+
+    from starloom.session import in_parallel, worth_caching
+
+    parsed = parse_deliveries(files)
+    cached = worth_caching(files)
+    if cached:
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     tx = store.begin(group)
     try:
-        written = tx.write("staged", staged)
-        tx.write("quarantine", quarantined)
+        written, _ = in_parallel(
+            lambda: tx.write("staged", staged_lines(parsed)),
+            lambda: tx.write("quarantine", quarantined_lines(parsed)),
+        )
     except BaseException:
         tx.abort()
         raise
+    finally:
+        if cached:
+            parsed.unpersist()
     tx.commit()
     return written
 
