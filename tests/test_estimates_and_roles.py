@@ -122,3 +122,12 @@ def test_salary_outliers_flag_far_salaries(spark, sf_mid, wh):
     # Salaries far above every band's usual range are among the flagged rows.
     top = max(rows, key=lambda r: r["salary"])
     assert top["is_outlier"]
+
+
+def test_mart_counts_sum_to_the_fact(wh):
+    n = wh.rows["fact_hr"]
+    assert sum(r["headcount"] for r in M.mart_salary_by_state(wh).collect()) == n
+    assert sum(r["hires"] for r in M.mart_hires_by_quarter(wh).collect()) == n
+    assert sum(r["headcount"] for r in M.mart_band_by_gender(wh).collect()) == n
+    assert sum(r["headcount"] for r in M.headcount_by_age_band_gender(wh).collect()) == n
+    assert sum(r["headcount"] for r in M.payroll_by_region(wh).collect()) == n
