@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators import QualityError, require_empty
+from starloom.operators import require_empty
 from starloom.plans.hr_model import (
     DATASET_COLUMNS,
     FORBIDDEN_COLUMNS,
@@ -91,17 +91,17 @@ def read_published(store, name: str, group: str = "marts") -> DataFrame:
 def publish_for_role(store, wh: Warehouse, access: DataFrame) -> list[tuple[str, str, int]]:
     """Write each role's granted datasets to the role's own location.
 
-    Grants are the distinct (role, dataset) pairs of ``access``; a grant
-    naming no published dataset is an error.  Each role's datasets form one
-    publication that replaces the role's previous one.  Returns
-    (role, dataset, row_count) per grant.
+    Grants are the distinct (role, dataset) pairs of ``access``.  Names
+    match exactly, so a grant naming no published dataset (another spelling
+    or case) grants nothing and writes nothing.  Each role's datasets form
+    one publication that replaces the role's previous one.  Returns
+    (role, dataset, row_count) per grant written.
     """
     grants = sorted(
-        (r["role"], r["dataset"]) for r in access.select("role", "dataset").distinct().collect()
+        (r["role"], r["dataset"])
+        for r in access.select("role", "dataset").distinct().collect()
+        if r["dataset"] in DATASET_COLUMNS
     )
-    unknown = [g for g in grants if g[1] not in DATASET_COLUMNS]
-    if unknown:
-        raise QualityError(f"grants name unknown datasets: {unknown}")
     datasets = published_datasets(wh)
     out = []
     for role in sorted({r for r, _ in grants}):
