@@ -131,3 +131,23 @@ def test_mart_counts_sum_to_the_fact(wh):
     assert sum(r["headcount"] for r in M.mart_band_by_gender(wh).collect()) == n
     assert sum(r["headcount"] for r in M.headcount_by_age_band_gender(wh).collect()) == n
     assert sum(r["headcount"] for r in M.payroll_by_region(wh).collect()) == n
+
+
+def test_misspelled_grant_grants_nothing(spark, sf_mid, wh):
+    import datetime as dt
+    import uuid
+
+    from starloom.plans import access as A
+    from starloom.session import shared_dir
+    from starloom.sources.store import DatasetStore
+
+    at = dt.datetime(2026, 6, 30, 9, 0)
+    # Made-up grants: one exact name, one with the wrong case.
+    grants = spark.createDataFrame(
+        [("hr", "role_view_hr", at), ("hr", "Mart_Employee_Flat", at)],
+        "role string, dataset string, granted_at timestamp_ntz",
+    )
+    store = DatasetStore(spark, f"{shared_dir(spark)}/grants-{uuid.uuid4().hex[:8]}")
+    written = A.publish_for_role(store, wh, grants)
+    assert [(r, d) for r, d, _ in written] == [("hr", "role_view_hr")]
+    assert set(store.latest("roles/hr").row_counts) == {"role_view_hr"}
