@@ -78,41 +78,47 @@ def _model_frame(wh: Warehouse) -> DataFrame:
     return f.withColumn("held_out", (F.col("fact_key") % 5) == 0)
 
 
-def salary_prediction(wh: Warehouse, seed: int = 7) -> DataFrame:
+def salary_prediction(wh: Warehouse, reg: float = 0.01) -> DataFrame:
     """Predict salary from age, tenure, state and region for every fact row.
 
-    A gradient-boosted tree ensemble (Spark ML) learns from the rows whose
-    fact_key is not divisible by 5; those rows are held out for evaluation.
-    Missing ages or tenures are imputed with the training median.
+    Rows whose fact_key is divisible by 5 are held out; the model learns from
+    the others.  Salaries grow roughly exponentially with tenure and age and
+    differ by a factor per state and region, so the model is linear in log
+    salary: age, tenure, their squares and one-hot state and region.  Huber
+    loss keeps the few extreme salaries from pulling the fit.  Missing ages
+    or tenures are imputed with the training median.  Fitting is Spark ML's
+    distributed L-BFGS, one pass over the training rows per iteration.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor
+    from pyspark.ml.regression import LinearRegression
 
+    age = F.col("age_years").cast("double")
+    tenure = F.col("tenure_years").cast("double")
     df = _model_frame(wh).select(
         "fact_key", "held_out", "state", F.coalesce("region", F.lit("")).alias("region"),
-        F.col("age_years").cast("double").alias("age"),
-        F.col("tenure_years").cast("double").alias("tenure"),
-        F.col("salary").cast("double").alias("label"),
+        age.alias("age"), tenure.alias("tenure"),
+        (age * age).alias("age2"), (tenure * tenure).alias("tenure2"),
+        F.log(F.greatest(F.col("salary").cast("double"), F.lit(1.0))).alias("label"),
     )
     train = df.filter(~F.col("held_out"))
+    numeric = ["age", "tenure", "age2", "tenure2"]
+    filled = [f"{c}_f" for c in numeric]
     stages = [
-        Imputer(inputCols=["age", "tenure"], outputCols=["age_f", "tenure_f"], strategy="median"),
+        Imputer(inputCols=numeric, outputCols=filled, strategy="median"),
         StringIndexer(inputCols=["state", "region"], outputCols=["state_i", "region_i"],
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=["state_i", "region_i"], outputCols=["state_v", "region_v"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=["age_f", "tenure_f", "state_v", "region_v"],
-                        outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5,
-                     stepSize=0.2, seed=seed, lossType="absolute"),
+        VectorAssembler(inputCols=[*filled, "state_v", "region_v"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=reg,
+                         elasticNetParam=0.0, loss="huber", epsilon=1.35),
     ]
     model = Pipeline(stages=stages).fit(train)
-    floor = train.agg(F.min("label")).collect()[0][0] or 1.0
     scored = model.transform(df)
     return scored.select(
         "fact_key",
-        F.greatest(F.col("prediction"), F.lit(max(float(floor), 1.0))).alias("predicted_salary"),
+        F.greatest(F.exp(F.col("prediction")), F.lit(1.0)).alias("predicted_salary"),
         "held_out",
     )
 
