@@ -36,10 +36,12 @@ def approx_top_cities(wh: Warehouse, share: float = 0.01) -> DataFrame:
     """Locations holding at least ``share`` of the fact rows, with their row counts.
 
     Counting per location is a partial aggregate, so the counts are exact at
-    the cost of one small shuffle; the total comes from the same pass.
+    the cost of one small shuffle; the total is the fact's recorded row count.
     """
     per_loc = wh.fact.groupBy("location_key").agg(F.count(F.lit(1)).alias("n"))
-    total = wh.fact.count()
+    total = wh.rows.get("fact_hr")
+    if total is None:
+        total = wh.fact.count()
     heavy = per_loc.filter(F.col("n") >= F.lit(share * total))
     loc = _with_location(heavy, wh, ("city", "state"))
     return loc.select("city", "state", F.col("n").cast("double").alias("rows_estimate"))
