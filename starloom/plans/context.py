@@ -31,6 +31,11 @@ def remember(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
     _BUILDS[_key(spark, source_dir)] = wh
 
 
+def forget(spark: SparkSession, source_dir: str) -> None:
+    """Make the next report rebuild from ``source_dir`` (after its tables changed)."""
+    _BUILDS.pop(_key(spark, source_dir), None)
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse built from ``source_dir``'s extract, built at most once per application."""
     key = _key(spark, source_dir)

@@ -34,3 +34,14 @@ def test_incremental_fact_equals_a_fresh_load(spark, sf_mid):
     kept = {r["state"]: r["state_key"] for r in after.dims.state.collect()}
     assert all(kept[s] == k for s, k in states.items())
     assert after.fact.agg(F.count("*")).collect()[0][0] == got.count()
+
+
+def test_forget_makes_the_next_report_rebuild(spark, sf_small):
+    from starloom.plans.context import forget
+
+    first = warehouse_for(spark, sf_small)
+    assert warehouse_for(spark, sf_small) is first
+    forget(spark, sf_small)
+    again = warehouse_for(spark, sf_small)
+    assert again is not first
+    assert again.rows["fact_hr"] == first.rows["fact_hr"]
