@@ -6,8 +6,10 @@ Every function takes ``(spark, source_dir)`` and reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm.quality_rules import judge_quality
+from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.session import table_path
 
 
@@ -21,3 +23,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_quality(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "distance")
+
+
+def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes found elsewhere are gone."""
+    docs = remove_repeated_passages(_table(spark, source_dir, "documents", "doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
