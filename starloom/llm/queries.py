@@ -5,13 +5,26 @@ Every function takes ``(spark, source_dir)`` and reads whole tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.byte_pairs import add_tokens
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
+from starloom.llm.url_rules import judge_urls
 from starloom.session import table_path
 
+#: Host, path prefix and verdict of the crawl's rules.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def _table(spark: SparkSession, source_dir: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name)).select(*columns)
@@ -29,3 +42,15 @@ def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document once passages of 200 bytes found elsewhere are gone."""
     docs = remove_repeated_passages(_table(spark, source_dir, "documents", "doc_id", "text"))
     return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token count and digests of every document; the rank file lies in ``$TOKENIZER_DIR``."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return add_tokens(_table(spark, source_dir, "documents", "doc_id", "text"), rank_file)
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Host, path, longest fitting rule and verdict of every page."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, source_dir, "pages", "page_id", "url"), rules).drop("url")
