@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.components import connected_components
 from starloom.plans.warehouse import clean_extract
 from starloom.sources.staging import as_staging
 
@@ -41,44 +42,9 @@ def identity_edges(staging: DataFrame) -> DataFrame:
     return tokens.join(shared, "token")
 
 
-def connected_ids(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(id, label): label is the smallest id of the id's component.
-
-    The edges are checkpointed once, so no round re-derives them.
-    """
-    edges = edges.checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, "id").groupBy("token").agg(
-            F.min("label").alias("tl")
-        )
-        spread = edges.join(token_label, "token").groupBy("id").agg(F.min("tl").alias("label"))
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-            .select(
-                F.col("a.id").alias("id"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias(
-                    "label"
-                ),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"identity components did not settle in {max_rounds} rounds")
-
-
 def employee_identity_clusters(staging: DataFrame) -> DataFrame:
     """Ids in components of two or more ids: emp_id, cluster_id, cluster_size."""
-    labels = connected_ids(identity_edges(staging))
+    labels = connected_components(identity_edges(staging))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, "label")
