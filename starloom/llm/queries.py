@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.llm.byte_pairs import add_tokens
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
+from starloom.llm.similar_texts import link_similar_texts
 from starloom.llm.url_rules import judge_urls
 from starloom.session import table_path
 
@@ -54,3 +55,8 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Host, path, longest fitting rule and verdict of every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, source_dir, "pages", "page_id", "url"), rules).drop("url")
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class and number of links of every document, linked where 80% of the word 5-grams agree."""
+    return link_similar_texts(_table(spark, source_dir, "documents", "doc_id", "text"))
