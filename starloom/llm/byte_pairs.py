@@ -69,12 +69,13 @@ def tokenizer(ranks: bytes) -> Tokenizer:
     return Tokenizer(ranks)
 
 
-def add_tokens(docs: DataFrame, rank_file: str, text: str = "text", keep_ids: bool = False) -> DataFrame:
+def add_tokens(docs: DataFrame, rank_file: str, text: str = "text", keep_ids: bool = False,
+               keep_text: bool = True) -> DataFrame:
     """``docs`` with the tokens of its text and a proof that they decode.
 
     Adds ``n_tokens``, ``ids_sha256`` (of the ids as little-endian unsigned 32-bit
     integers) and ``decoded_sha256`` (of the bytes the ids decode to), and with
-    ``keep_ids`` the ids themselves as ``token_ids``.  Null and empty texts have
+    ``keep_ids`` the ids themselves as ``token_ids``.  ``keep_text=False`` drops the text.  Null and empty texts have
     no tokens; an empty table gives an empty one.
     """
     with open(rank_file, "rb") as file:
@@ -94,4 +95,5 @@ def add_tokens(docs: DataFrame, rank_file: str, text: str = "text", keep_ids: bo
         return out + [pa.array(kept, pa.list_(pa.int32()))] * keep_ids
 
     fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return add_columns(docs, [text], tokens, fields + ", token_ids array<int>" * keep_ids)
+    return add_columns(docs, [text], tokens, fields + ", token_ids array<int>" * keep_ids,
+                       drop=() if keep_text else (text,))

@@ -48,7 +48,7 @@ def unrepeated_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count and digests of every document; the rank file lies in ``$TOKENIZER_DIR``."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return add_tokens(_table(spark, source_dir, "documents", "doc_id", "text"), rank_file)
+    return add_tokens(_table(spark, source_dir, "documents", "doc_id", "text"), rank_file, keep_text=False)
 
 
 def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
