@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import add_tokens
+from starloom.llm.contamination import find_contamination
+from starloom.llm.licence_texts import known_licences
+from starloom.llm.licences import find_licences
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.similar_texts import link_similar_texts
@@ -60,3 +63,15 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class and number of links of every document, linked where 80% of the word 5-grams agree."""
     return link_similar_texts(_table(spark, source_dir, "documents", "doc_id", "text"))
+
+
+def document_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every licence text or notice in the documents, with its line."""
+    known = spark.createDataFrame(known_licences(), "licence string, text string")
+    return find_licences(_table(spark, source_dir, "documents", "doc_id", "text"), known)
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its edits."""
+    benchmark = _table(spark, source_dir, "benchmark", "item_id", "text")
+    return find_contamination(_table(spark, source_dir, "documents", "doc_id", "text"), benchmark)
