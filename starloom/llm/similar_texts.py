@@ -143,23 +143,23 @@ def _compare(sets: list[np.ndarray], nodes: list[np.ndarray], node: int, copies:
 
 def _leaves(sets: DataFrame, levels: int, runs: int, limit: int) -> DataFrame:
     """(set_key, node, members): the nodes in which each set is compared."""
-    paths = sets.select("set_key", "picks", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    node = F.lit(0).cast("bigint")
+    paths = sets.select("set_key", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"),
+                        F.lit(0).cast("bigint").alias("node"), "picks")
     leaves = None
     for level in range(levels):
-        paths = paths.withColumn("pick", F.explode(F.col("picks")[F.col("run") * levels + level])).withColumn(
-            "node", F.xxhash64(node, "run", "pick")).drop("pick")
+        paths = paths.withColumn("pick", F.explode(F.col("picks")[F.col("run") * levels + level])).select(
+            "set_key", "run", F.xxhash64("node", "run", "pick").alias("node"))
         sizes = paths.groupBy("node").agg(
             F.count("*").alias("members"), F.expr("bit_xor(xxhash64(set_key))").alias("who")
         ).filter("members > 1").checkpoint()
         last = level == levels - 1
-        done = paths.select("set_key", "node").join(
-            sizes if last else sizes.filter(F.col("members") <= limit), "node")
+        small = sizes if last else sizes.filter(F.col("members") <= limit)
+        done = paths.select("set_key", "node").join(small, "node")
         leaves = done if leaves is None else leaves.union(done)
-        if last or sizes.filter(F.col("members") > limit).isEmpty():
+        large = sizes.filter(F.col("members") > limit).select("node")
+        if last or large.isEmpty():
             break
-        paths = paths.join(sizes.filter(F.col("members") > limit).select("node"), "node")
-        node = F.col("node")
+        paths = paths.join(large, "node").join(sets.select("set_key", "picks"), "set_key")
     leaves = leaves.checkpoint()
     first = leaves.groupBy("members", "who").agg(F.min("node").alias("node")).select("node")
     return leaves.join(first, "node").select("set_key", "node", "members").distinct()
