@@ -14,6 +14,7 @@ from starloom.llm.byte_pairs import add_tokens
 from starloom.llm.contamination import find_contamination
 from starloom.llm.licence_texts import known_licences
 from starloom.llm.licences import find_licences
+from starloom.llm.main_text import extract_main_text
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.similar_texts import link_similar_texts
@@ -75,3 +76,8 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its edits."""
     benchmark = _table(spark, source_dir, "benchmark", "item_id", "text")
     return find_contamination(_table(spark, source_dir, "documents", "doc_id", "text"), benchmark)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, source_dir, "pages", "page_id", "url", "html"))
