@@ -27,16 +27,20 @@ from starloom.llm.text_statistics import with_statistics
 
 #: Feature: (expression over the text's counts, smallest standard deviation taken as meaningful).
 FEATURES: dict[str, tuple[str, float]] = {
-    "word_length": ("ln(word_chars / n_words)", 0.08),
-    "symbols": ("sqrt(n_symbols / n_words)", 0.08),
-    "capitals": ("sqrt(n_upper / word_chars)", 0.05),
-    "marks": ("sqrt(n_marks / word_chars)", 0.05),
-    "short_words": ("n_short_words / n_words", 0.06),
+    "word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.08),
+    "symbols": ("sqrt(n_symbols / greatest(n_words, 1))", 0.08),
+    "capitals": ("sqrt(n_upper / greatest(word_chars, 1))", 0.05),
+    "marks": ("sqrt(n_marks / greatest(word_chars, 1))", 0.05),
+    "short_words": ("n_short_words / greatest(n_words, 1)", 0.06),
     "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.08),
-    "repeated_words": ("sqrt(n_repeat_words / n_words)", 0.12),
+    "repeated_words": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.12),
 }
 
 
+#: Tasks among which the rows of one cell are spread.
+SALTS = 32
+
+
 def chi_squared_quantile(p: float, degrees: int) -> float:
     """Wilson and Hilferty's approximation."""
     k = 2 / (9 * degrees)
@@ -81,22 +85,29 @@ def robust_distances(points: DataFrame, floors: dict[str, float], share: float =
     eligible rows gives null distances.
     """
     names = list(floors)
-    fit = points.filter("eligible").select("cell", *names)
+    # A hot cell's rows meet its estimates in several tasks.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    points = points.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    fit = points.filter("eligible").select("cell", "salt", *names)
+
+    def beside(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
+        return rows.join(estimates.select("*", salts), ["cell", "salt"], how)
+
     start = fit.groupBy("cell").agg(
         F.array(*[F.percentile_approx(n, 0.5) for n in names]).alias("centre"))
     weights = np.diag(1 / np.square(list(floors.values()))).ravel().tolist()
     cells = start.withColumn("precision", F.array(*map(F.lit, weights))).checkpoint()
     distance = _squared_distance(names)
     for _ in range(rounds):
-        near = fit.join(cells, "cell").select("cell", *names, distance.alias("distance"))
+        near = beside(fit, cells).select("cell", "salt", *names, distance.alias("distance"))
         limits = near.groupBy("cell").agg(F.percentile_approx("distance", share).alias("limit"))
-        cells = _estimates(near.join(limits, "cell").filter("distance <= limit"), floors)
+        cells = _estimates(beside(near, limits).filter("distance <= limit"), floors)
     # The kept share is narrower than the whole: rescale so that the median distance is that of chi-squared.
-    middle = fit.join(cells, "cell").groupBy("cell").agg(F.percentile_approx(distance, 0.5).alias("middle"))
+    middle = beside(fit, cells).groupBy("cell").agg(F.percentile_approx(distance, 0.5).alias("middle"))
     cells = cells.join(middle, "cell").withColumn(
         "scale", F.greatest(F.lit(1.0), F.col("middle") / chi_squared_quantile(0.5, len(names))))
-    return points.join(cells, "cell", "left").withColumn(
-        "distance", distance / F.col("scale")).drop("centre", "precision", "middle", "scale")
+    return beside(points, cells, "left").withColumn(
+        "distance", distance / F.col("scale")).drop("centre", "precision", "middle", "scale", "salt")
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
@@ -120,8 +131,7 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     sizes = counted.filter(~F.col("base_failed")).groupBy(
         F.to_json(F.struct(*[c.alias(n) for c, n in zip(place, "ls")])).alias("own_cell")).count()
     sizes = sizes.filter(F.col("count") >= min_cell).select("own_cell")
-    features = [F.coalesce(F.expr(e).cast("double"), F.lit(0.0)).alias(f"f_{n}")
-                for n, (e, _) in FEATURES.items()]
+    features = [F.expr(e).cast("double").alias(f"f_{n}") for n, (e, _) in FEATURES.items()]
     points = counted.select(
         F.struct("*").alias("row"), (~F.col("base_failed")).alias("eligible"), *features,
         F.to_json(F.struct(*[c.alias(n) for c, n in zip(place, "ls")])).alias("own_cell"),
