@@ -15,9 +15,11 @@ from starloom.llm.contamination import find_contamination
 from starloom.llm.licence_texts import known_licences
 from starloom.llm.licences import find_licences
 from starloom.llm.main_text import extract_main_text
+from starloom.llm.quality_ranking import score_quality
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.similar_texts import link_similar_texts
+from starloom.llm.toxicity import grade_toxicity
 from starloom.llm.url_rules import judge_urls
 from starloom.session import table_path
 
@@ -81,3 +83,17 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(_table(spark, source_dir, "pages", "page_id", "url", "html"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out from learning."""
+    docs = _table(spark, source_dir, "documents", "doc_id", "text")
+    labels = _table(spark, source_dir, "labels", "doc_id", "quality")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return score_quality(docs, labels, ~held_out).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected severity of every document."""
+    labels = _table(spark, source_dir, "labels", "doc_id", "toxic")
+    return grade_toxicity(_table(spark, source_dir, "documents", "doc_id", "text"), labels)

@@ -96,10 +96,11 @@ def totals(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, text index) of every run of bytes that are not ASCII white space."""
+def words(data: np.ndarray, offsets: np.ndarray,
+          letters: np.ndarray = ~WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, text index) of every run of ``letters``: by default, all but ASCII white space."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~WHITE[data]
+    inside[1:-1] = letters[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
