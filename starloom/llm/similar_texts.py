@@ -141,25 +141,52 @@ def _compare(sets: list[np.ndarray], nodes: list[np.ndarray], node: int, copies:
     return (linked * copies).sum(axis=1), label
 
 
-def _leaves(sets: DataFrame, levels: int, runs: int, limit: int) -> DataFrame:
-    """(set_key, node, members): the nodes in which each set is compared."""
-    paths = sets.select("set_key", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"),
-                        F.lit(0).cast("bigint").alias("node"), "picks")
-    leaves = None
-    for level in range(levels):
-        paths = paths.withColumn("pick", F.explode(F.col("picks")[F.col("run") * levels + level])).select(
-            "set_key", "run", F.xxhash64("node", "run", "pick").alias("node"))
-        sizes = paths.groupBy("node").agg(
-            F.count("*").alias("members"), F.expr("bit_xor(xxhash64(set_key))").alias("who")
-        ).filter("members > 1").checkpoint()
-        last = level == levels - 1
-        small = sizes if last else sizes.filter(F.col("members") <= limit)
-        done = paths.select("set_key", "node").join(small, "node")
-        leaves = done if leaves is None else leaves.union(done)
-        large = sizes.filter(F.col("members") > limit).select("node")
-        if last or large.isEmpty():
+def _node_sizes(paths: DataFrame) -> DataFrame:
+    """Nodes in which texts meet: how many, and a fingerprint of who."""
+    return paths.groupBy("node", "parent").agg(
+        F.count("*").alias("members"), F.expr("bit_xor(xxhash64(set_key))").alias("who")
+    ).filter("members > 1").checkpoint()
+
+
+def _leaves(sets: DataFrame, runs: int, limit: int) -> DataFrame:
+    """(set_key, node, members): the nodes in which each set is compared.
+
+    A node above ``limit`` splits, unless that would not part its texts: when two of
+    them share a next pick as often as sets do that agree in half of their n-grams.
+    """
+    def split(parents: DataFrame, level: int) -> DataFrame:
+        picks = F.col("picks")[F.col("run") * len(PICKS) + level]
+        return parents.withColumn("pick", F.explode(picks)).select(
+            "set_key", "run", F.col("node").alias("parent"), F.xxhash64("node", "run", "pick").alias("node"))
+
+    paths = split(sets.select("set_key", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"),
+                              F.lit(0).cast("bigint").alias("node"), "picks"), 0)
+    sizes = _node_sizes(paths)
+    done = [paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node")]
+    for level in range(1, len(PICKS) + 1):
+        large = sizes.filter(F.col("members") > limit)
+        if large.isEmpty():
+            break
+        held = paths.select("set_key", "run", "node").join(large.drop("parent"), "node")
+        if level == len(PICKS):
+            done.append(held)
             break
-        paths = paths.join(large, "node").join(sets.select("set_key", "picks"), "set_key")
+        held = held.checkpoint()
+        children = split(held.join(sets.select("set_key", "picks"), "set_key"), level)
+        sizes = _node_sizes(children)
+        met = sizes.groupBy(F.col("parent").alias("node")).agg(
+            F.sum(F.col("members") * (F.col("members") - 1.0)).alias("met"))
+        alike = large.join(met, "node").filter(
+            F.col("met") > PICKS[level] / 2 * F.col("members") * (F.col("members") - 1.0)).select("node")
+        done.append(held.join(alike, "node"))
+        dropped = alike.withColumnRenamed("node", "parent")
+        paths, sizes = (x.join(dropped, "parent", "left_anti") for x in (children, sizes))
+        sizes = sizes.checkpoint()
+        done.append(paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node"))
+    columns = ["set_key", "node", "members", "who"]
+    leaves = done[0].select(columns)
+    for more in done[1:]:
+        leaves = leaves.union(more.select(columns))
     leaves = leaves.checkpoint()
     first = leaves.groupBy("members", "who").agg(F.min("node").alias("node")).select("node")
     return leaves.join(first, "node").select("set_key", "node", "members").distinct()
@@ -193,7 +220,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
                            drop=("text",)).checkpoint()
     sets = profiles.filter("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("picks").alias("picks")).checkpoint()
-    members = _leaves(sets, len(PICKS), runs, limit).groupBy("set_key").agg(
+    members = _leaves(sets, runs, limit).groupBy("set_key").agg(
         F.collect_list(F.struct("node", "members")).alias("nodes"))
     members = members.join(sets.select("set_key", "id", "copies"), "set_key").checkpoint()
     bins = 1 + members.select(F.sum(F.size("nodes"))).first()[0] // tile if not members.isEmpty() else 1
