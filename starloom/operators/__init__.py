@@ -14,7 +14,6 @@ from starloom.operators.dimensions import (
 )
 from starloom.operators.joins import (
     band_join,
-    bounded,
     lookup_key,
     role_playing_join,
     snowflake_join,
@@ -39,7 +38,6 @@ __all__ = [
     "append_new_members",
     "assign_surrogate_keys",
     "band_join",
-    "bounded",
     "distinct_members",
     "extend_surrogate_keys",
     "failing_values",

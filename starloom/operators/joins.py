@@ -1,11 +1,10 @@
 """Dimension lookups: equi-joins on cleaned keys, band (range) joins,
 role-playing joins and snowflake walks.
 
-A side is broadcast only when its size is proven small: seed tables have a
-fixed number of literal rows, and built dimensions carry a measured row
-count.  Anything else is left to the planner, whose adaptive execution
-switches to a broadcast at run time when the measured shuffle output is
-small and otherwise keeps a shuffle join with skew splitting.
+Only band tables, which are fixed lists of a few rows, are always broadcast.
+How a dimension meets the fact is left to the planner: it broadcasts by file
+size or, through adaptive execution, by measured size, and otherwise keeps a
+shuffle join whose skewed partitions it splits.
 """
 
 from __future__ import annotations
@@ -15,16 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that lookups broadcast explicitly.
-BROADCAST_ROW_LIMIT = 250_000
-
-
-def bounded(dim: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when its known row count is at most ``limit``."""
-    if rows is not None and rows <= limit:
-        return F.broadcast(dim)
-    return dim
-
 
 def lookup_key(
     df: DataFrame,
@@ -32,7 +21,6 @@ def lookup_key(
     on: Mapping[str, Column],
     key: str,
     how: str = "inner",
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Swap natural values for ``dim``'s surrogate ``key``.
 
@@ -44,7 +32,7 @@ def lookup_key(
     for c, expr in on.items():
         term = expr == F.col(f"__lk_{c}")
         cond = term if cond is None else cond & term
-    joined = df.join(bounded(right, dim_rows), cond, how)
+    joined = df.join(right, cond, how)
     return joined.drop(*[f"__lk_{c}" for c in on])
 
 
@@ -56,7 +44,6 @@ def band_join(
     upper: str,
     key: str,
     how: str = "left",
-    band_rows: int | None = None,
     extra: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the ``key`` (and ``extra`` columns) of the band whose inclusive
@@ -72,7 +59,7 @@ def band_join(
     cond = (value >= F.col("__band_lo").cast("decimal(38,18)")) & (
         value <= F.col("__band_hi").cast("decimal(38,18)")
     )
-    joined = df.join(bounded(right, band_rows), cond, how)
+    joined = df.join(F.broadcast(right), cond, how)
     return joined.drop("__band_lo", "__band_hi")
 
 
@@ -82,7 +69,6 @@ def role_playing_join(
     dim_key: str,
     roles: Mapping[str, str],
     columns: Sequence[str],
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Join one dimension once per role.
 
@@ -96,21 +82,21 @@ def role_playing_join(
             F.col(dim_key).alias(f"__rp_{role}"),
             *[F.col(c).alias(f"{role}_{c}") for c in columns],
         )
-        out = out.join(bounded(side, dim_rows), F.col(fk) == F.col(f"__rp_{role}"), "inner")
+        out = out.join(side, F.col(fk) == F.col(f"__rp_{role}"), "inner")
         out = out.drop(f"__rp_{role}")
     return out
 
 
 def snowflake_join(
     df: DataFrame,
-    chain: Sequence[tuple[DataFrame, str, int | None]],
+    chain: Sequence[tuple[DataFrame, str]],
 ) -> DataFrame:
     """Walk a chain of dimensions, each joined on its key column.
 
-    ``chain`` holds ``(dimension, key column, row count)`` in walking order,
+    ``chain`` holds ``(dimension, key column)`` in walking order,
     for instance location -> state -> country.
     """
     out = df
-    for dim, key, rows in chain:
-        out = out.join(bounded(dim, rows), key, "inner")
+    for dim, key in chain:
+        out = out.join(dim, key, "inner")
     return out

@@ -29,11 +29,11 @@ _OFFSET = "__key_offset"
 
 
 def key_buckets(df: DataFrame) -> int:
-    """Number of numbering buckets: a power of two, by default at least the
-    session's shuffle partitions."""
+    """Number of numbering buckets: a power of two, by default at least 16 for
+    each of the session's shuffle partitions, so that a bucket is a small part of a task."""
     spark = df.sparkSession
     configured = spark.conf.get(KEY_BUCKETS_CONF, None)
-    wanted = int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = int(configured or 16 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     n = 1
     while n < max(wanted, 1):
         n *= 2
@@ -53,7 +53,7 @@ def assign_surrogate_keys(
     key: str,
     order_by: Sequence[str],
     buckets: int | None = None,
-    skew_factor: float = 8.0,
+    repeated: bool = False,
     chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``key`` (bigint, 1..n, gapless) as the first column of ``df``.
@@ -61,12 +61,10 @@ def assign_surrogate_keys(
     ``order_by`` names the natural columns that define the rows' identity.
     The counting step runs one small job when this function is called.
 
-    Rows equal in every ordering column share a bucket.  When the counts show
-    a bucket holding more than ``skew_factor`` times the mean (many copies of
-    one row), copies are first reduced to one row with a multiplicity, the
-    distinct rows are numbered by their multiplicities, and the copies are
-    regenerated in chunks of ``chunk_rows`` spread over tasks.  Both ways
-    give the same table.
+    ``repeated`` says that rows may be equal in every ordering column, as in a
+    fact.  Copies are then reduced to one row with a multiplicity, the distinct
+    rows are numbered by their multiplicities, and the copies are regenerated in
+    chunks of ``chunk_rows`` spread over tasks, so no row is too frequent.
     """
     n_buckets = buckets or key_buckets(df)
     cols = [F.col(c) for c in order_by]
@@ -85,8 +83,7 @@ def assign_surrogate_keys(
     order = [F.col(_HASH)] + [c.asc_nulls_first() for c in cols]
     w = Window.partitionBy(_BUCKET).orderBy(*order)
 
-    mean = running / max(len(counts), 1)
-    if counts and max(counts.values()) > max(skew_factor * mean, chunk_rows):
+    if repeated:
         return _keys_for_copies(tagged, df.columns, key, order, offset_df, chunk_rows)
 
     numbered = tagged.join(offset_df, _BUCKET).withColumn(

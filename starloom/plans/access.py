@@ -94,28 +94,40 @@ def publish_for_role(store, wh: Warehouse, access: DataFrame) -> list[tuple[str,
     Grants are the distinct (role, dataset) pairs of ``access``.  Names
     match exactly, so a grant naming no published dataset (another spelling
     or case) grants nothing and writes nothing.  Each role's datasets form
-    one publication that replaces the role's previous one.  Returns
-    (role, dataset, row_count) per grant written.
+    one publication that replaces the role's previous one; a role without
+    grants, or no longer named at all, gets an empty one.  Everything written
+    is searched for secrets first, and any finding leaves all roles as they
+    were.  Returns (role, dataset, row_count) per grant written.
+
+    Superseded versions stay on disk until storage removes them:
+    ``superseded_folders`` names them.
     """
-    grants = sorted(
-        (r["role"], r["dataset"])
-        for r in access.select("role", "dataset").distinct().collect()
-        if r["dataset"] in DATASET_COLUMNS
-    )
+    named = {(r["role"], r["dataset"]) for r in access.select("role", "dataset").distinct().collect()}
+    grants = sorted((r, d) for r, d in named if d in DATASET_COLUMNS)
+    roles = sorted({r for r, _ in named} | set(store.groups("roles")))
     datasets = published_datasets(wh)
-    out = []
-    for role in sorted({r for r, _ in grants}):
-        tx = store.begin(_role_group(role))
-        try:
-            for r, dataset in grants:
-                if r == role:
-                    tx.write(dataset, datasets[dataset].select(*DATASET_COLUMNS[dataset]))
-        except BaseException:
+    versions = {role: store.begin(_role_group(role)) for role in roles}
+    try:
+        written = {role: {} for role in roles}
+        for role, dataset in grants:
+            written[role][dataset] = versions[role].write(
+                dataset, datasets[dataset].select(*DATASET_COLUMNS[dataset]))
+        check_publication(written, wh.staging)
+    except BaseException:
+        for tx in versions.values():
             tx.abort()
-            raise
-        pub = tx.commit()
-        out.extend((role, d, pub.row_counts[d]) for r, d in grants if r == role)
-    return out
+        raise
+    for tx in versions.values():
+        tx.commit()
+    return [(role, d, versions[role].row_counts[d]) for role, d in grants]
+
+
+def superseded_folders(store, role: str) -> list[str]:
+    """Folders of the role's earlier publications, which storage rules should close and remove."""
+    group = _role_group(role)
+    current = store.latest(group)
+    return [f"{store.root}/{group}/versions/{v}" for v in store.versions(group)
+            if current is None or v != current.version]
 
 
 def role_publications(store, roles: list[str]) -> dict[str, dict[str, DataFrame]]:
@@ -134,7 +146,8 @@ def secret_findings(published: dict[str, dict[str, DataFrame]], staging: DataFra
 
     A finding is a forbidden column name, or a string column holding a value
     equal to some staged password.  Passwords are compared through a join on
-    the value, so no password list is ever collected.
+    the distinct values, so no password list is ever collected and a value that
+    every row holds is compared once.
     """
     spark = staging.sparkSession
     passwords = (
@@ -156,7 +169,7 @@ def secret_findings(published: dict[str, dict[str, DataFrame]], staging: DataFra
                         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                         for c in strings
                     ])).alias("cell")
-                ).select("cell.column_name", "cell.value").filter(F.col("value").isNotNull())
+                ).select("cell.column_name", "cell.value").filter(F.col("value").isNotNull()).distinct()
                 hits = cells.join(passwords, "value", "left_semi").select("column_name").distinct()
                 findings.append(hits.select(F.lit(role).alias("role"),
                                             F.lit(dataset).alias("dataset"), "column_name"))

@@ -14,11 +14,12 @@ from starloom.plans.marts import _with_age_band, _with_location
 from starloom.plans.warehouse import Warehouse
 
 
-def approx_distinct_employees_by_state(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct employee ids per state."""
+def approx_distinct_employees_by_state(wh: Warehouse, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct employee ids per state (standard error near 0.8%)."""
     f = _with_location(wh.fact.select("location_key", "emp_id"), wh, ("state",))
     return f.groupBy("state").agg(
-        F.approx_count_distinct("emp_id", rsd).cast("double").alias("employees_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("emp_id", log_registers)).cast("double").alias(
+            "employees_estimate")
     )
 
 
@@ -131,7 +132,9 @@ def salary_outliers(wh: Warehouse, threshold: float = 5.0) -> DataFrame:
     Peers are the fact rows sharing age band and state.  A salary is an
     outlier when its distance from the peers' median exceeds ``threshold``
     robust standard deviations (1.4826 times the median absolute deviation).
-    Medians are approximate quantile sketches per group.
+    Medians are approximate quantile sketches per group.  States and age bands
+    are fixed lists, so the groups' medians go to every task and the fact stays
+    where it is.
     """
     f = _with_age_band(
         _with_location(wh.fact.select("fact_key", "emp_id", "location_key", "age_band_key",
@@ -142,14 +145,14 @@ def salary_outliers(wh: Warehouse, threshold: float = 5.0) -> DataFrame:
         F.percentile_approx("x", 0.5, 10_000).alias("peer_median"),
         F.count(F.lit(1)).alias("peers"),
     )
-    dev = f.join(med, ["state", "age_band"]).withColumn(
+    dev = f.join(F.broadcast(med), ["state", "age_band"]).withColumn(
         "absdev", F.abs(F.col("x") - F.col("peer_median"))
     )
     mad = dev.groupBy("state", "age_band").agg(
         F.percentile_approx("absdev", 0.5, 10_000).alias("mad")
     )
     scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1.0))
-    scored = dev.join(mad, ["state", "age_band"]).withColumn(
+    scored = dev.join(F.broadcast(mad), ["state", "age_band"]).withColumn(
         "robust_z", (F.col("x") - F.col("peer_median")) / scale
     )
     return scored.select(

@@ -70,19 +70,14 @@ def ingest_deliveries(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 def write_ingest(store, files: DataFrame, group: str = "deliveries") -> DataFrame:
     """Parse the delivery lines and publish staged and quarantined rows together.
 
-    Both outputs come from one parse, cached while the input is small; the
-    two writes run side by side and are published in one commit.
+    Both outputs come from one parse, written once; the two writes run side by
+    side and are published in one commit.
     """
-    from pyspark import StorageLevel
+    from starloom.session import in_parallel
 
-    from starloom.session import in_parallel, worth_caching
-
-    parsed = parse_deliveries(files)
-    cached = worth_caching(files)
-    if cached:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     tx = store.begin(group)
     try:
+        parsed = tx.work_table("parsed", parse_deliveries(files))
         written, _ = in_parallel(
             lambda: tx.write("staged", staged_lines(parsed)),
             lambda: tx.write("quarantine", quarantined_lines(parsed)),
@@ -90,9 +85,6 @@ def write_ingest(store, files: DataFrame, group: str = "deliveries") -> DataFram
     except BaseException:
         tx.abort()
         raise
-    finally:
-        if cached:
-            parsed.unpersist()
     tx.commit()
     return written
 
@@ -300,10 +292,11 @@ def merge_deliveries(staging: DataFrame, files: DataFrame) -> DataFrame:
 
 def write_merged_staging(store, staging: DataFrame, files: DataFrame,
                          group: str = "merged_staging") -> DataFrame:
-    """Publish the merged staging as a new version in place of the previous one."""
+    """Publish the merged staging and the quarantined lines, in place of the previous version."""
     tx = store.begin(group)
     try:
         written = tx.write("staging", merge_deliveries(staging, files))
+        tx.write("quarantine", ingest_deliveries(files)[1])
     except BaseException:
         tx.abort()
         raise
@@ -402,10 +395,10 @@ def salary_band_moves(staging: DataFrame, files: DataFrame, bands: DataFrame) ->
     )
     pairs = latest.join(start, "rec_id")
     old = band_join(pairs, bands.withColumnRenamed("salary_band", "old_band"), F.col("old_amount"),
-                    "salary_min", "salary_max", "salary_band_key", "left", 64, extra=["old_band"])
+                    "salary_min", "salary_max", "salary_band_key", "left", extra=["old_band"])
     old = old.withColumnRenamed("salary_band_key", "old_key")
     new = band_join(old, bands.withColumnRenamed("salary_band", "new_band"), F.col("new_amount"),
-                    "salary_min", "salary_max", "salary_band_key", "left", 64, extra=["new_band"])
+                    "salary_min", "salary_max", "salary_band_key", "left", extra=["new_band"])
     new = new.withColumnRenamed("salary_band_key", "new_key")
     moved = new.filter(~F.col("old_key").eqNullSafe(F.col("new_key")))
     return moved.select(

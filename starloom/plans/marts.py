@@ -1,19 +1,18 @@
 """Reporting marts and role-scoped datasets over a built warehouse.
 
 Each dataset joins the fact only to the dimensions it shows (Catalyst keeps
-unused inner joins, so nothing is built on top of the flat mart).  Small
-dimensions are broadcast behind their measured row counts; the employee
-dimension grows with the data and is broadcast only while it is small.
+unused inner joins, so nothing is built on top of the flat mart).
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import full_name, mask_prefix, rounded_mean
 from starloom.operators import (
-    bounded,
     group_count_mean,
     group_salary_stats,
     role_playing_join,
@@ -23,46 +22,36 @@ from starloom.operators import (
 from starloom.plans.hr_model import DATASET_COLUMNS
 from starloom.plans.warehouse import Warehouse
 
-# Largest employee dimension, in rows, that is broadcast to the fact.
-EMPLOYEE_BROADCAST_ROWS = 250_000
-
-
-def _dim(wh: Warehouse, name: str, limit: int | None = None) -> DataFrame:
-    df = wh.table(name)
-    rows = wh.rows.get(name)
-    return bounded(df, rows) if limit is None else bounded(df, rows, limit)
-
 
 def locations(wh: Warehouse) -> DataFrame:
     """location_key, city, region, state (snowflake walk to the state code)."""
-    states = _dim(wh, "dim_state").select("state_key", "state")
+    states = wh.table("dim_state").select("state_key", "state")
     return wh.dims.location.join(states, "state_key").select(
         "location_key", "city", "region", "state"
     )
 
 
 def _with_location(fact: DataFrame, wh: Warehouse, cols=("city", "region", "state")) -> DataFrame:
-    loc = bounded(locations(wh), wh.rows.get("dim_location"))
-    return fact.join(loc.select("location_key", *cols), "location_key")
+    return fact.join(locations(wh).select("location_key", *cols), "location_key")
 
 
 def _with_gender(fact: DataFrame, wh: Warehouse, cols=("gender",)) -> DataFrame:
-    g = _dim(wh, "dim_gender").select("gender_key", *cols)
+    g = wh.table("dim_gender").select("gender_key", *cols)
     return fact.join(g, "gender_key")
 
 
 def _with_salary_band(fact: DataFrame, wh: Warehouse) -> DataFrame:
-    b = _dim(wh, "dim_salary_band").select("salary_band_key", "salary_band")
+    b = wh.table("dim_salary_band").select("salary_band_key", "salary_band")
     return fact.join(b, "salary_band_key")
 
 
 def _with_age_band(fact: DataFrame, wh: Warehouse) -> DataFrame:
-    b = _dim(wh, "dim_age_band").select("age_band_key", "age_band")
+    b = wh.table("dim_age_band").select("age_band_key", "age_band")
     return fact.join(b, "age_band_key")
 
 
 def _with_date(fact: DataFrame, wh: Warehouse, role: str, cols: dict) -> DataFrame:
-    d = _dim(wh, "dim_date").select(
+    d = wh.table("dim_date").select(
         F.col("date_key").alias(f"{role}_date_key"),
         *[F.col(src).alias(dst) for src, dst in cols.items()],
     )
@@ -70,7 +59,7 @@ def _with_date(fact: DataFrame, wh: Warehouse, role: str, cols: dict) -> DataFra
 
 
 def _with_employee(fact: DataFrame, wh: Warehouse, cols) -> DataFrame:
-    e = _dim(wh, "dim_employee", EMPLOYEE_BROADCAST_ROWS).select("employee_key", *cols)
+    e = wh.table("dim_employee").select("employee_key", *cols)
     return fact.join(e, "employee_key")
 
 
@@ -106,11 +95,9 @@ def fact_keys(wh: Warehouse) -> DataFrame:
 def _geography(f: DataFrame, wh: Warehouse, cols) -> DataFrame:
     """Walk location -> state -> country and keep ``cols``."""
     chain = [
-        (wh.dims.location.select("location_key", "city", "region", "state_key"),
-         "location_key", wh.rows.get("dim_location")),
-        (wh.dims.state.select("state_key", "state", "country_key"), "state_key",
-         wh.rows.get("dim_state")),
-        (wh.dims.country, "country_key", wh.rows.get("dim_country")),
+        (wh.dims.location.select("location_key", "city", "region", "state_key"), "location_key"),
+        (wh.dims.state.select("state_key", "state", "country_key"), "state_key"),
+        (wh.dims.country, "country_key"),
     ]
     keep = [c for c in f.columns if c not in ("location_key",)]
     return snowflake_join(f, chain).select(*keep, *cols)
@@ -119,8 +106,7 @@ def _geography(f: DataFrame, wh: Warehouse, cols) -> DataFrame:
 def _both_dates(f: DataFrame, wh: Warehouse, columns) -> DataFrame:
     """The date dimension joined as hire date and as birth date (role-playing)."""
     return role_playing_join(
-        f, wh.dims.date, "date_key", {"hire": "hire_date_key", "birth": "birth_date_key"},
-        columns, wh.rows.get("dim_date"),
+        f, wh.dims.date, "date_key", {"hire": "hire_date_key", "birth": "birth_date_key"}, columns
     ).withColumnRenamed("hire_full_date", "hire_date").withColumnRenamed(
         "birth_full_date", "birth_date"
     )
@@ -180,12 +166,12 @@ def band_gender_report_sorted(wh: Warehouse) -> DataFrame:
 
 
 def mart_preview(wh: Warehouse, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of the flat mart."""
-    return (
-        mart_employee_flat(wh)
-        .select("fact_key", "emp_id", "full_name", "state", "salary")
-        .limit(n)
-    )
+    """Any ``n`` rows of the flat mart.
+
+    Every fact row has its dimension members, so the rows are taken before the joins.
+    """
+    few = replace(wh, fact=wh.fact.limit(n))
+    return mart_employee_flat(few).select("fact_key", "emp_id", "full_name", "state", "salary")
 
 
 def marts(wh: Warehouse) -> dict[str, DataFrame]:

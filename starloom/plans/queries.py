@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import QualityError, labelled_counts
+from starloom.operators import QualityError, labelled_counts, require_empty
 from starloom.plans import access as A
 from starloom.plans import analytics as AN
 from starloom.plans import checks as C
@@ -23,7 +23,7 @@ from starloom.plans import staging_reports as S
 from starloom.plans import warehouse as W
 from starloom.plans.context import remember, store_for, warehouse_for
 from starloom.plans.hr_model import LAYERS, REJECT_REASONS
-from starloom.sources.staging import read_table
+from starloom.sources.staging import as_staging, read_table
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,15 +42,23 @@ def _wh(spark, source_dir):
     return warehouse_for(spark, source_dir)
 
 
+def _fitting(spark, source_dir, *columns):
+    """The cleaned extract, after checking only the columns that the caller depends on."""
+    staging = as_staging(_raw(spark, source_dir))
+    if columns:
+        require_empty(W.type_violations(staging, columns), "staged values that do not fit their type")
+    return W.clean_extract(staging)
+
+
 # -- dimensions and fact ------------------------------------------------------
 def dim_country(spark, source_dir):
     """The country dimension: its single member."""
-    return _wh(spark, source_dir).dims.country
+    return W.dim_country(spark)
 
 
 def dim_state(spark, source_dir):
     """The state dimension: normalized state codes under the country."""
-    return _wh(spark, source_dir).dims.state
+    return W.dim_state(_fitting(spark, source_dir))
 
 
 def dim_location(spark, source_dir):
@@ -62,37 +70,33 @@ def dim_location(spark, source_dir):
 
 def dim_gender(spark, source_dir):
     """The gender dimension: M, F and the not-stated member U."""
-    return _wh(spark, source_dir).dims.gender
+    return W.dim_gender(spark)
 
 
 def dim_age_band(spark, source_dir):
     """The age band dimension with inclusive whole-year bounds."""
-    return _wh(spark, source_dir).dims.age_band
+    return W.dim_age_band(spark)
 
 
 def dim_salary_band(spark, source_dir):
     """The salary band dimension with inclusive bounds."""
-    return _wh(spark, source_dir).dims.salary_band
+    return W.dim_salary_band(spark)
 
 
 def dim_date(spark, source_dir):
     """The date dimension: every hire or birth date seen, with calendar attributes."""
-    return _wh(spark, source_dir).dims.date
+    return W.dim_date(_fitting(spark, source_dir, "date_of_joining", "date_of_birth"))
 
 
 def dim_date_portuguese(spark, source_dir):
     """The date dimension with Brazilian Portuguese month and weekday names."""
-    from starloom.functions.dates import month_name, weekday_name
-
-    d = _wh(spark, source_dir).dims.date
-    return d.withColumn("month_name", month_name("full_date", "pt_BR")).withColumn(
-        "weekday_name", weekday_name("full_date", "pt_BR")
-    )
+    clean = _fitting(spark, source_dir, "date_of_joining", "date_of_birth")
+    return W.dim_date(clean, "pt_BR")
 
 
 def dim_employee(spark, source_dir):
     """The employee dimension: one merged row per integer id."""
-    return _wh(spark, source_dir).dims.employee
+    return W.dim_employee(_fitting(spark, source_dir, "emp_id", "last_hike_percent"))
 
 
 def fact_hr(spark, source_dir):
@@ -362,6 +366,11 @@ def hr_warehouse_build(spark, source_dir):
     return spark.createDataFrame(W.layer_counts(wh), "layer string, row_count long")
 
 
+def _dealt_anew(df):
+    """The same rows in one partition more than before, all in other places."""
+    return df.repartition(df.rdd.getNumPartitions() + 1)
+
+
 def hr_warehouse_rerun(spark, source_dir):
     """Build twice (the second time with other partitioning) and compare every layer."""
     store = store_for(spark, source_dir)
@@ -370,7 +379,7 @@ def hr_warehouse_rerun(spark, source_dir):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", str(max(2, int(partitions) * 2 + 1)))
-        second = W.write_warehouse(store, raw.repartition(3), group="rerun")
+        second = W.write_warehouse(store, _dealt_anew(raw), group="rerun")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     rows = []
@@ -389,7 +398,7 @@ def surrogate_keys_stable(spark, source_dir):
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         spark.conf.set("spark.sql.shuffle.partitions", str(max(2, int(partitions) * 2 + 1)))
-        second = W.write_warehouse(store, raw.repartition(5), group="keys_b", copy_staging=False)
+        second = W.write_warehouse(store, _dealt_anew(raw), group="keys_b", copy_staging=False)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     keys = {name: cols[0][0] for name, cols in C.UNIQUE_KEYS.items()}
@@ -434,7 +443,7 @@ def publish_for_role(spark, source_dir):
 
 
 def secret_columns_check(spark, source_dir):
-    """Publish for every role, then look for secrets in what was published."""
+    """Publish for every role (which fails on a secret), then list secrets in what was published."""
     store = store_for(spark, source_dir)
     grants = A.publish_for_role(store, _wh(spark, source_dir), _access(spark, source_dir))
     published = A.role_publications(store, sorted({r for r, _, _ in grants}))

@@ -219,23 +219,15 @@ def _merge_report(staging: DataFrame, ids: DataFrame, wh: Warehouse) -> DataFram
     )
 
 
-def approx_staging_cardinality(staging: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct ids, SSNs and e-mail addresses (HyperLogLog++)."""
+def approx_staging_cardinality(staging: DataFrame, log_registers: int = 16) -> DataFrame:
+    """Estimated distinct ids, SSNs and e-mail addresses.
+
+    One HyperLogLog sketch per measure; 2^16 registers keep the standard error near 0.4%.
+    """
     clean = clean_extract(as_staging(staging))
-    ssn = F.when(F.col("c_ssn") != "", F.col("c_ssn"))
-    email = F.when(F.col("c_email") != "", F.col("c_email"))
-    est = clean.agg(
-        F.approx_count_distinct("c_emp_id", rsd).alias("emp_id"),
-        F.approx_count_distinct(ssn, rsd).alias("ssn"),
-        F.approx_count_distinct(email, rsd).alias("email"),
-    )
-    return est.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("estimate"))
-                    for m in ("emp_id", "ssn", "email")
-                ]
-            )
-        ).alias("e")
-    ).select("e.measure", "e.estimate")
+    measures = {"emp_id": F.col("c_emp_id"), "ssn": F.nullif(F.col("c_ssn"), F.lit("")),
+                "email": F.nullif(F.col("c_email"), F.lit(""))}
+    est = clean.agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log_registers)), F.lit(0)).cast("double").alias(m)
+        for m, c in measures.items()])
+    return est.unpivot([], list(measures), "measure", "estimate")

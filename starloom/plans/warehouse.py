@@ -19,9 +19,9 @@ fails, so staging always equals fact plus rejects.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +58,7 @@ from starloom.plans.hr_model import (
     SALARY_BAND_SEED,
     UNKNOWN_GENDER,
 )
-from starloom.session import in_parallel, worth_caching
+from starloom.session import in_parallel
 from starloom.sources.staging import LOADED_COLUMNS, as_staging
 
 # Natural columns of a fact row; their order defines the fact's key order.
@@ -144,9 +144,13 @@ def type_rules(prefix: str = "") -> dict:
     }
 
 
-def type_violations(staging: DataFrame) -> DataFrame:
-    """Staged values that cannot take their warehouse type: column_name, value, rows."""
-    return failing_values(staging, type_rules())
+def type_violations(staging: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Staged values that cannot take their warehouse type: column_name, value, rows.
+
+    ``columns`` limits the check to the columns that a step depends on.
+    """
+    rules = type_rules()
+    return failing_values(staging, {c: rules[c] for c in columns or rules})
 
 
 def location_conflicts(clean: DataFrame) -> DataFrame:
@@ -204,15 +208,13 @@ def dim_state(clean: DataFrame) -> DataFrame:
     return keyed.select("state_key", "state", F.lit(1).cast("long").alias("country_key"))
 
 
-def dim_location(clean: DataFrame, states: DataFrame, state_rows: int | None = None) -> DataFrame:
+def dim_location(clean: DataFrame, states: DataFrame) -> DataFrame:
     """Distinct (city, region, state) under a known state; keyed by (state, city)."""
     members = distinct_members(
         clean.filter(F.col("c_city").isNotNull() & F.col("c_state").isNotNull()),
         {"city": F.col("c_city"), "region": F.col("c_region"), "state": F.col("c_state")},
     )
-    with_state = lookup_key(
-        members, states, {"state": F.col("state")}, "state_key", "inner", state_rows
-    )
+    with_state = lookup_key(members, states, {"state": F.col("state")}, "state_key")
     keyed = assign_surrogate_keys(with_state, "location_key", ["state", "city"])
     return keyed.select("location_key", "city", "region", "state_key")
 
@@ -258,22 +260,20 @@ def resolve_rows(clean: DataFrame, dims: "Dimensions") -> DataFrame:
     so no row is multiplied.
     """
     out = clean
-    out = lookup_key(out, dims.state, {"state": F.col("c_state")}, "state_key", "left",
-                     dims.rows.get("dim_state"))
+    out = lookup_key(out, dims.state, {"state": F.col("c_state")}, "state_key", "left")
     out = lookup_key(
         out,
         dims.location,
         {"city": F.col("c_city"), "state_key": F.col("state_key")},
         "location_key",
         "left",
-        dims.rows.get("dim_location"),
     )
     out = lookup_key(out, dims.gender, {"gender_code": F.col("c_gender")}, "gender_key",
-                     "left", len(GENDER_SEED))
+                     "left")
     out = band_join(out, dims.age_band, F.col("c_age"), "age_min", "age_max", "age_band_key",
-                    "left", len(AGE_BAND_SEED), extra=["age_band"])
+                    "left", extra=["age_band"])
     out = band_join(out, dims.salary_band, F.col("c_salary"), "salary_min", "salary_max",
-                    "salary_band_key", "left", len(SALARY_BAND_SEED), extra=["salary_band"])
+                    "salary_band_key", "left", extra=["salary_band"])
     # The load gates on type checks, so present text always parses here;
     # testing the parsed values keeps unparseable text out when it does not.
     required = (
@@ -331,14 +331,12 @@ def fact_hr(resolved: DataFrame, dims: "Dimensions") -> DataFrame:
     joined afterwards.
     """
     natural = fact_natural(resolved)
-    keyed = assign_surrogate_keys(natural, "fact_key", FACT_NATURAL)
-    out = lookup_key(keyed, dims.employee, {"emp_id": F.col("emp_id")}, "employee_key",
-                     "inner", dims.rows.get("dim_employee"))
-    date_rows = dims.rows.get("dim_date")
+    keyed = assign_surrogate_keys(natural, "fact_key", FACT_NATURAL, repeated=True)
+    out = lookup_key(keyed, dims.employee, {"emp_id": F.col("emp_id")}, "employee_key")
     out = lookup_key(out, dims.date.withColumnRenamed("date_key", "hire_date_key"),
-                     {"full_date": F.col("hire_date")}, "hire_date_key", "inner", date_rows)
+                     {"full_date": F.col("hire_date")}, "hire_date_key")
     out = lookup_key(out, dims.date.withColumnRenamed("date_key", "birth_date_key"),
-                     {"full_date": F.col("birth_date")}, "birth_date_key", "inner", date_rows)
+                     {"full_date": F.col("birth_date")}, "birth_date_key")
     return out.select(*FACT_COLUMNS)
 
 
@@ -461,7 +459,7 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
                     copy_staging: bool = True, verify: bool = True) -> Warehouse:
     """Build, check and publish the warehouse as one new version in ``store``.
 
-    Input checks run before anything is written.  Tables are then written
+    Input checks run before any layer is written.  Tables are then written
     into an unpublished version; key, not-null and reference checks run on
     what was written, and only a clean build is committed.  Readers keep
     seeing the previous build until the commit, and a failed build leaves
@@ -469,30 +467,17 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
     the written tables and their measured sizes.
 
     The cleaned extract feeds the checks, four dimensions, the fact and the
-    rejects.  When its planned size is below the cache limit it is cached for
-    the duration of the build (recomputing a lost block only re-reads its
-    input split); larger extracts are re-read by each step, which reads only
-    the columns it needs.  ``verify=False`` skips the post-write integrity
+    rejects.  It is written once into the new version, where each step reads
+    the columns it needs, and removed when the build ends.  ``verify=False`` skips the post-write integrity
     checks, which guard against defects of the build itself rather than of
     the data.
     """
     spark = store.spark
     staging = as_staging(staging)
-    clean = clean_extract(staging)
-    cached = worth_caching(staging)
-    if cached:
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _write_checked(store, spark, staging, clean, group, copy_staging, verify)
-    finally:
-        if cached:
-            clean.unpersist()
-
-
-def _write_checked(store, spark, staging, clean, group, copy_staging, verify) -> Warehouse:
-    check_inputs(staging, clean)
     tx = store.begin(group)
     try:
+        clean = tx.work_table("clean_extract", clean_extract(staging))
+        check_inputs(clean, clean)
         seeds = {
             "dim_country": dim_country(spark),
             "dim_gender": dim_gender(spark),
@@ -503,7 +488,7 @@ def _write_checked(store, spark, staging, clean, group, copy_staging, verify) ->
         def geography():
             states = tx.write("dim_state", dim_state(clean))
             locations = tx.write("dim_location",
-                                 dim_location(clean, states, tx.row_counts["dim_state"]))
+                                 dim_location(clean, states))
             return states, locations
 
         steps = [geography,

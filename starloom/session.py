@@ -55,24 +55,3 @@ def in_parallel(*steps):
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(s) for s in steps]
         return [f.result() for f in futures]
-
-
-CACHE_LIMIT_CONF = "starloom.build.cacheLimitBytes"
-DEFAULT_CACHE_LIMIT = 8 * 1024**3
-
-
-def planned_bytes(df) -> int:
-    """The optimizer's size estimate of ``df`` in bytes (from file sizes for scans)."""
-    stats = df._jdf.queryExecution().optimizedPlan().stats()
-    return int(str(stats.sizeInBytes()))
-
-
-def worth_caching(df) -> bool:
-    """True when ``df`` is small enough to keep on executors for reuse.
-
-    Large inputs are re-read instead: each later scan reads only the columns
-    it needs, which costs less than writing every column to executor storage.
-    """
-    spark = df.sparkSession
-    limit = int(spark.conf.get(CACHE_LIMIT_CONF, str(DEFAULT_CACHE_LIMIT)))
-    return planned_bytes(df) <= limit

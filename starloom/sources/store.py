@@ -88,13 +88,21 @@ class DatasetStore:
         """Start a new version of ``group``; nothing is visible until commit."""
         return Transaction(self, group, new_version())
 
+    def groups(self, folder: str) -> list[str]:
+        """Names of the groups under ``folder`` that have versions."""
+        return self._list_dirs(f"{self.root}/{folder}")
+
+    def versions(self, group: str) -> list[str]:
+        """All versions of ``group`` on disk, oldest first."""
+        return self._list_dirs(f"{self.root}/{group}/versions")
+
     # -- reading -------------------------------------------------------------
     def latest(self, group: str) -> Publication | None:
         """The newest complete publication of ``group``, or None."""
         commits = f"{self.root}/{group}/commits"
         for version in reversed(self._list_dirs(commits)):
             if self._exists(f"{commits}/{version}/_SUCCESS"):
-                rows = self.spark.read.parquet(f"{commits}/{version}").collect()
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{commits}/{version}").collect()
                 counts = {r["table_name"]: int(r["row_count"]) for r in rows}
                 paths = {r["table_name"]: r["path"] for r in rows}
                 return Publication(version, f"{self.root}/{group}/versions/{version}", counts,
@@ -119,6 +127,14 @@ class Transaction:
         self.path = f"{store.root}/{group}/versions/{version}"
         self.row_counts: dict[str, int] = {}
         self.paths: dict[str, str] = {}
+        self._work: list[str] = []
+
+    def work_table(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table that several steps of this version read; it goes when the version ends."""
+        target = f"{self.path}/_work/{name}"
+        df.write.mode("errorifexists").parquet(target)
+        self._work.append(target)
+        return self.store.spark.read.parquet(target)
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as ``table`` of this version and return it read back."""
@@ -148,6 +164,8 @@ class Transaction:
         record.write.mode("errorifexists").parquet(
             f"{self.store.root}/{self.group}/commits/{self.version}"
         )
+        for target in self._work:
+            self.store._remove_own(target)
         return Publication(self.version, self.path, dict(self.row_counts), dict(self.paths))
 
     def abort(self) -> None:

@@ -68,8 +68,8 @@ def test_many_copies_of_one_row_get_the_same_keys_either_way(spark):
     hot = spark.range(0, 3000).select(F.lit(7).alias("a"), F.lit("x").alias("b"))
     rest = spark.range(0, 6000).select((F.col("id") + 100).alias("a"), F.lit("y").alias("b"))
     base = hot.unionByName(rest).repartition(5)
-    plain = assign_surrogate_keys(base, "k", ["a", "b"], buckets=8, skew_factor=1e9)
-    split = assign_surrogate_keys(base, "k", ["a", "b"], buckets=8, skew_factor=2.0, chunk_rows=500)
+    plain = assign_surrogate_keys(base, "k", ["a", "b"], buckets=8)
+    split = assign_surrogate_keys(base, "k", ["a", "b"], buckets=8, repeated=True, chunk_rows=500)
     left = sorted((r["k"], r["a"], r["b"]) for r in plain.collect())
     right = sorted((r["k"], r["a"], r["b"]) for r in split.collect())
     assert [r[0] for r in left] == list(range(1, 9001))

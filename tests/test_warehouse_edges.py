@@ -145,15 +145,10 @@ def test_bad_input_fails_without_publishing(spark, store, change):
     assert store.latest(group) is None
 
 
-def test_build_without_cache_gives_the_same_tables(spark, store, wh):
-    from starloom.session import CACHE_LIMIT_CONF
-
-    spark.conf.set(CACHE_LIMIT_CONF, "0")
-    try:
-        again = W.write_warehouse(store, staging_frame(spark, edge_rows()),
-                                  group=f"nocache-{uuid.uuid4().hex[:8]}")
-    finally:
-        spark.conf.unset(CACHE_LIMIT_CONF)
+def test_another_build_gives_the_same_tables_and_removes_its_work(spark, store, wh):
+    again = W.write_warehouse(store, staging_frame(spark, edge_rows()).repartition(7),
+                              group=f"again-{uuid.uuid4().hex[:8]}")
+    assert store._list_dirs(f"{again.publication.path}/_work") == []
     for layer in ("fact_hr", "dim_employee", "dim_date", "dim_location"):
         a, b = wh.table(layer), again.table(layer)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
