@@ -42,6 +42,11 @@ def _wh(spark, source_dir):
     return warehouse_for(spark, source_dir)
 
 
+def _newest(spark, source_dir):
+    """The newest published version of the warehouse, whose keys a delivery must keep."""
+    return W.read_warehouse(store_for(spark, source_dir), _wh(spark, source_dir).group)
+
+
 def _fitting(spark, source_dir, *columns):
     """The cleaned extract, after checking only the columns that the caller depends on."""
     staging = as_staging(_raw(spark, source_dir))
@@ -530,13 +535,13 @@ def _merged(spark, source_dir):
 def dim_employee_upsert(spark, source_dir):
     """Publish the employee dimension over merged staging, keeping keys."""
     store = store_for(spark, source_dir)
-    return INC.write_employee_upsert(store, _wh(spark, source_dir), _merged(spark, source_dir))
+    return INC.write_employee_upsert(store, _newest(spark, source_dir), _merged(spark, source_dir))
 
 
 def fact_incremental_load(spark, source_dir):
     """Extend the dimensions and reload the fact from merged staging."""
     store = store_for(spark, source_dir)
-    new = INC.write_incremental(store, _wh(spark, source_dir), _merged(spark, source_dir))
+    new = INC.write_incremental(store, _newest(spark, source_dir), _merged(spark, source_dir))
     return M.fact_rows(new)
 
 

@@ -3,11 +3,10 @@
 from starloom.streaming.deliveries import (
     HR_FILES_SCHEMA,
     delivery_stream,
+    first_records,
     hourly_line_counts,
     latest_salaries,
-    new_hires_by_day,
     quarantine,
-    staged_lines,
     start_hourly_line_counts,
     start_latest_salaries,
     start_new_hires_by_day,
@@ -18,11 +17,10 @@ from starloom.streaming.deliveries import (
 __all__ = [
     "HR_FILES_SCHEMA",
     "delivery_stream",
+    "first_records",
     "hourly_line_counts",
     "latest_salaries",
-    "new_hires_by_day",
     "quarantine",
-    "staged_lines",
     "start_hourly_line_counts",
     "start_latest_salaries",
     "start_new_hires_by_day",

@@ -13,9 +13,8 @@ batch.  Outputs are written exactly once:
   is read by reducing the log per key with the same monotone function
   (maximum or minimum), so a batch applied twice changes nothing.
 
-Deduplication state is keyed on the promised copy key of delivery rows
-(file_name, line_no, received_at), or on (file_name, line_no) where a
-redelivered file must count once.
+The append-only jobs keep no state.  Rows that were loaded or delivered twice are
+reduced to one when a result is read, so nothing grows with the age of a stream.
 """
 
 from __future__ import annotations
@@ -40,7 +39,7 @@ HR_FILES_SCHEMA = T.StructType(
 )
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """Delivery rows landing as Parquet files in ``landing``, oldest file first."""
     return (
         spark.readStream.schema(HR_FILES_SCHEMA)
@@ -78,15 +77,9 @@ def _read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
 
 
 # -- staging ------------------------------------------------------------------
-def staged_lines(stream: DataFrame) -> DataFrame:
-    """Delivery lines once per (file_name, line_no), parsed, with their kind."""
-    unique = stream.dropDuplicates(["file_name", "line_no"])
-    return D.parse_deliveries(unique).filter(F.col("kind") != "header")
-
-
 def start_staging(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append staged rows to ``out/staged`` and malformed lines to ``out/quarantine``."""
-    parsed = staged_lines(stream)
+    parsed = D.parse_deliveries(stream).filter(F.col("kind") != "header")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -102,8 +95,8 @@ def start_staging(stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
 def read_staged(spark: SparkSession, out: str) -> DataFrame:
     """Staged rows written by :func:`start_staging`.
 
-    Each (file_name, line_no) is staged once, so a batch replayed after a
-    crash between its commit and its success marker is read only once.
+    Each (file_name, line_no) is read once, however often its file was delivered
+    or its batch replayed.
     """
     schema = "file_name string, line_no bigint, " + ", ".join(
         f"{c} string" for c in D.STAGING_COLUMNS
@@ -149,8 +142,8 @@ def read_latest_salaries(spark: SparkSession, log: str) -> DataFrame:
 
 
 # -- new hires per extract day --------------------------------------------------
-def new_hires_by_day(stream: DataFrame, staging: DataFrame, late_days: int = 7) -> DataFrame:
-    """Running earliest accepted record per new id (absent from the staged extract).
+def first_records(stream: DataFrame, late_days: int = 7) -> DataFrame:
+    """Running earliest accepted record per delivered id.
 
     Rows received more than ``late_days`` after extraction are dropped.
     """
@@ -159,23 +152,24 @@ def new_hires_by_day(stream: DataFrame, staging: DataFrame, late_days: int = 7)
     )
     staged = D.staged_lines(D.parse_deliveries(on_time), keep=("extracted_at",))
     ids = staged.withColumn("rec_id", parse_int_id("emp_id")).filter(F.col("rec_id").isNotNull())
-    new = ids.join(D.staged_ids(staging), "rec_id", "left_anti")
-    return new.groupBy("rec_id").agg(
+    return ids.groupBy("rec_id").agg(
         F.min(F.struct("extracted_at", "line_no", "state")).alias("r")
     )
 
 
-def start_new_hires_by_day(stream: DataFrame, staging: DataFrame, log: str, checkpoint: str,
+def start_new_hires_by_day(stream: DataFrame, log: str, checkpoint: str,
                            once: bool = True) -> StreamingQuery:
-    return _start(new_hires_by_day(stream, staging), checkpoint, once, outputMode="update",
+    return _start(first_records(stream), checkpoint, once, outputMode="update",
                   foreachBatch=lambda b, i: _append_batch(b, log, i))
 
 
-def read_new_hires_by_day(spark: SparkSession, log: str) -> DataFrame:
+def read_new_hires_by_day(spark: SparkSession, log: str, staging: DataFrame) -> DataFrame:
+    """Hires per extract day and state: first records of ids absent from the staged extract."""
     changes = _read_log(
         spark, log, "rec_id int, r struct<extracted_at:timestamp_ntz,line_no:bigint,state:string>"
     )
-    first = changes.groupBy("rec_id").agg(F.min("r").alias("r"))
+    first = changes.groupBy("rec_id").agg(F.min("r").alias("r")).join(
+        D.staged_ids(staging), "rec_id", "left_anti")
     return first.groupBy(
         F.col("r.extracted_at").cast("date").alias("day"),
         normalize_code(F.col("r.state")).alias("state"),
@@ -221,9 +215,8 @@ def read_hourly_line_counts(spark: SparkSession, log: str) -> DataFrame:
 
 # -- quarantine -------------------------------------------------------------------
 def quarantine(stream: DataFrame) -> DataFrame:
-    """Malformed lines and lines with values that cannot be typed, once per copy key."""
-    unique = stream.dropDuplicates(["file_name", "line_no", "received_at"])
-    parsed = D.parse_deliveries(unique)
+    """Malformed lines and lines with values that cannot be typed."""
+    parsed = D.parse_deliveries(stream)
     fields = {c: F.col("fields")[i] for i, c in enumerate(D.STAGING_COLUMNS)}
     typed = parsed.select("*", *[v.alias(f"v_{c}") for c, v in fields.items()])
     bad_value = None
@@ -247,7 +240,8 @@ def start_quarantine(stream: DataFrame, out: str, checkpoint: str,
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Quarantined lines, once per delivery even where its rows were loaded twice."""
     if not _fs_exists(spark, out):
         return spark.createDataFrame([], "file_name string, received_at timestamp_ntz, "
                                          "line_no bigint, reason string")
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).dropDuplicates(["file_name", "received_at", "line_no"])

@@ -151,3 +151,50 @@ def test_misspelled_grant_grants_nothing(spark, sf_mid, wh):
     written = A.publish_for_role(store, wh, grants)
     assert [(r, d) for r, d, _ in written] == [("hr", "role_view_hr")]
     assert set(store.latest("roles/hr").row_counts) == {"role_view_hr"}
+
+
+@pytest.fixture
+def small_build(spark):
+    """A warehouse over made-up rows, in a store of its own."""
+    import uuid
+
+    from starloom.plans.warehouse import write_warehouse
+    from starloom.session import shared_dir
+    from starloom.sources.store import DatasetStore
+    from rows import edge_rows, staging_frame
+
+    store = DatasetStore(spark, f"{shared_dir(spark)}/roles-{uuid.uuid4().hex[:8]}")
+    return store, write_warehouse(store, staging_frame(spark, edge_rows()))
+
+
+def grants_of(spark, pairs):
+    return spark.createDataFrame(pairs, "role string, dataset string")
+
+
+def test_revoked_grants_leave_nothing_readable(spark, small_build):
+    from starloom.plans import access as A
+
+    store, wh = small_build
+    A.publish_for_role(store, wh, grants_of(spark, [
+        ("hr", "role_view_hr"), ("hr", "mart_salary_by_state"), ("director", "role_view_director")]))
+    first = store.latest("roles/hr")
+    written = A.publish_for_role(store, wh, grants_of(spark, [("hr", "mart_salary_by_state")]))
+    assert [(r, d) for r, d, _ in written] == [("hr", "mart_salary_by_state")]
+    assert set(store.latest("roles/hr").row_counts) == {"mart_salary_by_state"}
+    assert store.latest("roles/director").row_counts == {}
+    assert A.superseded_folders(store, "hr") == [first.path]
+
+
+def test_a_secret_stops_the_publication_of_every_role(spark, small_build):
+    from dataclasses import replace
+
+    from starloom.operators import QualityError
+    from starloom.plans import access as A
+
+    store, wh = small_build
+    # A made-up password that equals a published name.
+    leaking = replace(wh, staging=wh.staging.withColumn("password", F.lit("Springfield")))
+    with pytest.raises(QualityError):
+        A.publish_for_role(store, leaking, grants_of(spark, [
+            ("employee", "mart_salary_by_state"), ("director", "role_view_director")]))
+    assert store.latest("roles/director") is None and store.latest("roles/employee") is None

@@ -45,3 +45,31 @@ def test_forget_makes_the_next_report_rebuild(spark, sf_small):
     again = warehouse_for(spark, sf_small)
     assert again is not first
     assert again.rows["fact_hr"] == first.rows["fact_hr"]
+
+
+def test_deliveries_in_a_row_keep_keys_and_reject_misfits(spark):
+    import uuid
+
+    from starloom.plans.incremental import write_incremental
+    from starloom.session import shared_dir
+    from starloom.sources.store import DatasetStore
+    from rows import edge_rows, row, staging_frame
+
+    store = DatasetStore(spark, f"{shared_dir(spark)}/deliveries-{uuid.uuid4().hex[:8]}")
+    W.write_warehouse(store, staging_frame(spark, edge_rows()))
+    # Made-up deliveries: new employees, one raise and one weight that fit no type.
+    first = edge_rows() + [row(50, {"state": "TX"}), row(51, {"last_hike_percent": "n/a"})]
+    second = first + [row(40, {"state": "AK"}), row(52, {"weight_in_kgs": "1000"})]
+    keys = {}
+    for rows, misfits in ((first, 1), (second, 2)):
+        new = write_incremental(store, read_warehouse(store), staging_frame(spark, rows))
+        for name, key, natural in (("dim_employee", "employee_key", "emp_id"), ("dim_state", "state_key", "state")):
+            now = {r[natural]: r[key] for r in new.table(name).collect()}
+            before = keys.get(name, {})
+            assert all(now[m] == k for m, k in before.items())
+            assert all(k > max(before.values(), default=0) for m, k in now.items() if m not in before)
+            keys[name] = now
+        assert new.rejects.filter("reason = 'malformed'").count() == misfits
+        assert new.rows["staging"] == new.rows["fact_hr"] + new.rows["fact_rejects"] == len(rows)
+    assert new.fact.join(
+        new.dims.employee.filter("emp_id in (51, 52)"), "employee_key").count() == 0

@@ -106,3 +106,39 @@ def test_quarantine_sink_keeps_redeliveries_and_drops_copies(spark, root):
     got = sorted((r["received_at"].day, r["line_no"], r["reason"])
                  for r in S.read_quarantine(spark, f"{root}/q").collect())
     assert got == [(10, 2, "empty"), (10, 3, "bad_value"), (12, 2, "empty"), (12, 3, "bad_value")]
+
+
+def test_new_hires_drop_late_files_and_known_ids(spark, root):
+    landing = f"{root}/landing"
+    day = dt.timedelta(days=1)
+    land(spark, landing, 0, delivery("f1.csv", T0, T0 + 7 * day, [record("1", "10"), record("2", "10", "tx ")]))
+    # Received one second too late.
+    land(spark, landing, 1, delivery("f0.csv", T0 - day, T0 + 6 * day + dt.timedelta(seconds=1),
+                                     [record("2", "10"), record("3", "10")]))
+
+    def job():
+        return S.start_new_hires_by_day(S.delivery_stream(spark, f"{landing}/*"), f"{root}/log", f"{root}/ckpt")
+
+    run(job)
+    land(spark, landing, 2, delivery("f2.csv", T0 + day, T0 + day, [record("2", "10", "AK"), record("4", "10", " ")]))
+    run(job)
+    known = spark.createDataFrame([("1",)], "emp_id string")
+    got = {(r["day"].day, r["state"], r["hires"])
+           for r in S.read_new_hires_by_day(spark, f"{root}/log", known).collect()}
+    assert got == {(10, "TX", 1), (11, None, 1)}
+
+
+def test_hourly_counts_keep_repeats_and_late_rows(spark, root):
+    landing = f"{root}/landing"
+    rows = delivery("f1.csv", T0, T0 + dt.timedelta(minutes=59), [record("1", "10"), ""])
+    land(spark, landing, 0, rows)
+
+    def job():
+        return S.start_hourly_line_counts(S.delivery_stream(spark, f"{landing}/*"), f"{root}/log", f"{root}/ckpt")
+
+    run(job)
+    land(spark, landing, 1, rows + delivery("f2.csv", T0, T0 + dt.timedelta(days=9), ["1,2"]))
+    run(job)
+    got = {(r["window_start"], r["files"], r["lines"], r["staged"], r["quarantined"])
+           for r in S.read_hourly_line_counts(spark, f"{root}/log").collect()}
+    assert got == {(T0, 1, 6, 2, 2), (T0 + dt.timedelta(days=9), 1, 2, 0, 1)}

@@ -152,3 +152,18 @@ def test_another_build_gives_the_same_tables_and_removes_its_work(spark, store,
     for layer in ("fact_hr", "dim_employee", "dim_date", "dim_location"):
         a, b = wh.table(layer), again.table(layer)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_dimensions_ignore_faults_in_columns_they_do_not_use(spark, tmp_path):
+    from starloom.plans import queries as Q
+
+    # Made-up faults: a city with two regions, and a salary that is no number.
+    rows = edge_rows() + [row(60, {"region": "South"}), row(61, {"salary": "lots"})]
+    staging_frame(spark, rows).write.parquet(str(tmp_path / "hr_raw.parquet"))
+    folder = str(tmp_path)
+    assert Q.dim_country(spark, folder).count() == 1
+    assert {r["state"] for r in Q.dim_state(spark, folder).collect()} == {"IL", "MO"}
+    assert Q.dim_employee(spark, folder).filter("emp_id in (60, 61)").count() == 2
+    assert Q.dim_date(spark, folder).count() == 3
+    with pytest.raises(QualityError):
+        Q.dim_location(spark, folder)
