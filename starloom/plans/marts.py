@@ -215,6 +215,30 @@ def raise_by_salary_band(wh: Warehouse) -> DataFrame:
     )
 
 
+CUBE_ATTRIBUTES = ["state", "gender", "age_band", "salary_band", "hire_year"]
+
+
+def workforce_cube(wh: Warehouse) -> DataFrame:
+    """Headcount, employees and pay for every combination of five attributes, with all subtotals.
+
+    An attribute that is NULL stands for all its values.  Rows are first reduced
+    to one per employee and combination, which the 32 groupings then share.
+    """
+    f = wh.fact.select("emp_id", "location_key", "gender_key", "age_band_key", "salary_band_key",
+                       "hire_date_key", "salary")
+    f = _with_age_band(_with_salary_band(_with_gender(_with_location(f, wh, ("state",)), wh), wh), wh)
+    f = _with_date(f, wh, "hire", {"year": "hire_year"})
+    per_employee = f.groupBy(*CUBE_ATTRIBUTES, "emp_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("salary").alias("paid"))
+    cube = per_employee.cube(*CUBE_ATTRIBUTES).agg(
+        F.sum("n").alias("headcount"), F.count_distinct("emp_id").alias("employees"),
+        F.sum("paid").cast("decimal(22,2)").alias("total_payroll"))
+    mean = F.round(F.col("total_payroll") / F.col("headcount"), 2).cast("decimal(16,2)")
+    # An empty fact still has a grand total, of no rows.
+    return cube.filter("headcount > 0").select(
+        *CUBE_ATTRIBUTES, "headcount", "employees", mean.alias("avg_salary"), "total_payroll")
+
+
 def pay_gap_by_state(wh: Warehouse) -> DataFrame:
     """Mean salary of men and women per state and the female-to-male ratio."""
     f = _with_location(wh.fact.select("location_key", "gender_key", "salary"), wh, ("state",))

@@ -19,11 +19,12 @@ from starloom.plans import deliveries as D
 from starloom.plans import identity as I
 from starloom.plans import incremental as INC
 from starloom.plans import marts as M
+from starloom.plans import month_end as ME
 from starloom.plans import staging_reports as S
 from starloom.plans import warehouse as W
 from starloom.plans.context import remember, store_for, warehouse_for
 from starloom.plans.hr_model import LAYERS, REJECT_REASONS
-from starloom.sources.staging import as_staging, read_table
+from starloom.sources.staging import as_staging, load_csv_files, read_table
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -199,6 +200,11 @@ def raise_by_salary_band(spark, source_dir):
     return M.raise_by_salary_band(_wh(spark, source_dir))
 
 
+def workforce_cube(spark, source_dir):
+    """Headcount and pay for every combination of state, gender, bands and hire year."""
+    return M.workforce_cube(_wh(spark, source_dir))
+
+
 def pay_gap_by_state(spark, source_dir):
     """Mean pay of men and women per state and the ratio of the means."""
     return M.pay_gap_by_state(_wh(spark, source_dir))
@@ -371,6 +377,17 @@ def hr_warehouse_build(spark, source_dir):
     return spark.createDataFrame(W.layer_counts(wh), "layer string, row_count long")
 
 
+def hr_csv_to_mart(spark, csv_folder, name="from_csv"):
+    """Stage the extract's CSV files, build and check the warehouse, and publish the marts.
+
+    Returns the flat mart as read back.  Any fault leaves earlier versions as they were.
+    """
+    store = store_for(spark, csv_folder)
+    wh = W.write_warehouse(store, load_csv_files(spark, csv_folder, multiline=True), group=name)
+    A.publish_marts(store, wh, group=f"{name}_marts")
+    return A.read_published(store, "mart_employee_flat", group=f"{name}_marts")
+
+
 def _dealt_anew(df):
     """The same rows in one partition more than before, all in other places."""
     return df.repartition(df.rdd.getNumPartitions() + 1)
@@ -517,6 +534,11 @@ def headcount_changes_by_month(spark, source_dir):
     return D.headcount_changes_by_month(_raw(spark, source_dir), _files(spark, source_dir))
 
 
+def payroll_month_end(spark, source_dir):
+    """Month-end headcount and payroll per state, as reported and as restated by late files."""
+    return ME.payroll_month_end(_wh(spark, source_dir), _raw(spark, source_dir), _files(spark, source_dir))
+
+
 def location_moves_by_region(spark, source_dir):
     """Employees moved between regions by their latest record."""
     return D.location_moves_by_region(_raw(spark, source_dir), _files(spark, source_dir))

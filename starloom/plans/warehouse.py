@@ -82,14 +82,15 @@ def _optional_number(c: str):
     return parse_decimal(F.nullif(F.col(c), F.lit("")))
 
 
-def clean_extract(staging: DataFrame) -> DataFrame:
-    """The loaded columns, raw and cleaned, computed once per staged row.
+def clean_extract(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The loaded columns, raw and cleaned, computed once per staged row, and columns to ``keep``.
 
     Raw text keeps its column name; cleaned values are prefixed ``c_``.
     Parsing never raises: malformed text becomes NULL here and is reported
     by :func:`type_violations`, which gates the load.
     """
     return staging.select(
+        *keep,
         *LOADED_COLUMNS,
         parse_int_id("emp_id").alias("c_emp_id"),
         trim_spaces("name_prefix").alias("c_name_prefix"),
@@ -476,6 +477,10 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
     staging = as_staging(staging)
     tx = store.begin(group)
     try:
+        if copy_staging:
+            staging = tx.write("staging", staging)
+        else:
+            tx.record_count("staging", staging.count())
         clean = tx.work_table("clean_extract", clean_extract(staging))
         check_inputs(clean, clean)
         seeds = {
@@ -495,13 +500,7 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
                  lambda: tx.write("dim_date", dim_date(clean)),
                  lambda: tx.write("dim_employee", dim_employee(clean))]
         steps += [lambda n=n, df=df: tx.write(n, df) for n, df in seeds.items()]
-        if copy_staging:
-            steps.append(lambda: tx.write("staging", staging))
-        else:
-            steps.append(lambda: tx.record_count("staging", staging.count()))
-        (states, locations), dates, employees, country, gender, age, salary, staged = in_parallel(
-            *steps
-        )
+        (states, locations), dates, employees, country, gender, age, salary = in_parallel(*steps)
         dims = Dimensions(country=country, state=states, location=locations, gender=gender,
                           age_band=age, salary_band=salary, date=dates, employee=employees,
                           rows={n: tx.row_counts[n] for n in _DIM_ATTRS})
@@ -510,7 +509,7 @@ def write_warehouse(store, staging: DataFrame, group: str = "warehouse",
             lambda: tx.write("fact_hr", fact_hr(resolved, dims)),
             lambda: tx.write("fact_rejects", fact_rejects(resolved)),
         )
-        wh = Warehouse(staging=staged if copy_staging else staging, dims=dims, fact=fact,
+        wh = Warehouse(staging=staging, dims=dims, fact=fact,
                        rejects=rejects, rows=dict(tx.row_counts))
         if verify:
             verify_warehouse(wh)

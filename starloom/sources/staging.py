@@ -68,6 +68,8 @@ def load_csv_files(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
+        # Every field is parsed, or lines would pass whose faults lie in unread columns.
+        .option("columnPruning", "false")
         .option("multiLine", "true" if multiline else "false")
         .csv(path)
     )
