@@ -21,6 +21,7 @@ from starloom.plans import incremental as INC
 from starloom.plans import marts as M
 from starloom.plans import month_end as ME
 from starloom.plans import staging_reports as S
+from starloom.plans import views as V
 from starloom.plans import warehouse as W
 from starloom.plans.context import remember, store_for, warehouse_for
 from starloom.plans.hr_model import LAYERS, REJECT_REASONS
@@ -567,6 +568,17 @@ def fact_incremental_load(spark, source_dir):
     return M.fact_rows(new)
 
 
+def hr_views_after_load(spark, source_dir):
+    """Store lasting views over the warehouse, load the deliveries, and count each view's rows before and after."""
+    store = store_for(spark, source_dir)
+    W.write_warehouse(store, _raw(spark, source_dir), group="reporting", copy_staging=False)
+    V.store_views(store, "reporting")
+    before = {name: df.count() for name, df in V.open_views(store).items()}
+    INC.write_incremental(store, W.read_warehouse(store, "reporting"), _merged(spark, source_dir))
+    rows = [(name, before[name], df.count()) for name, df in V.open_views(store).items()]
+    return spark.createDataFrame(rows, "view_name string, rows_before long, rows_after long")
+
+
 def dim_employee_history(spark, source_dir):
     """Versioned salary, city and state per employee."""
     return INC.employee_history(_raw(spark, source_dir), _files(spark, source_dir))

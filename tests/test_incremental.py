@@ -47,6 +47,30 @@ def test_forget_makes_the_next_report_rebuild(spark, sf_small):
     assert again.rows["fact_hr"] == first.rows["fact_hr"]
 
 
+def test_views_show_every_new_load(spark):
+    import uuid
+
+    from rows import edge_rows, row, staging_frame
+    from starloom.plans.incremental import write_incremental
+    from starloom.plans.views import open_views, store_views
+    from starloom.session import shared_dir
+    from starloom.sources.store import DatasetStore
+
+    root = f"{shared_dir(spark)}/views-{uuid.uuid4().hex[:8]}"
+    store = DatasetStore(spark, root)
+    first = W.write_warehouse(store, staging_frame(spark, edge_rows()))
+    store_views(store, "warehouse")
+    store_views(store, "warehouse")
+    assert len(open_views(store)) == 7
+    assert spark.table("mart_employee_flat").count() == first.rows["fact_hr"]
+    # A made-up new employee in a new state.
+    write_incremental(store, first, staging_frame(spark, edge_rows() + [row(80, {"state": "TX"})]))
+    open_views(DatasetStore(spark, root))
+    for name in ("mart_employee_flat", "role_view_director", "role_view_hr", "role_view_employee"):
+        assert spark.table(name).count() == first.rows["fact_hr"] + 1
+    assert spark.table("mart_salary_by_state").filter("state = 'TX'").count() == 1
+
+
 def test_deliveries_in_a_row_keep_keys_and_reject_misfits(spark):
     import uuid
 
