@@ -36,7 +36,7 @@ def test_bands_and_stats_on_prices(spark, sf_small):
     bands = seed_dimension(spark, "band_key", "label string, lo int, hi int",
                            [("low", 0, 100000), ("high", 100001, 100000000)])
     banded = band_join(orders, bands, F.col("price").cast("decimal(38,18)"), "lo", "hi",
-                       "band_key", "left", 2, extra=["label"])
+                       "band_key", "left", extra=["label"])
     assert banded.count() == orders.count()
     stats = group_salary_stats(banded, ["label"], "price").collect()
     assert sum(r["headcount"] for r in stats) == orders.count()
