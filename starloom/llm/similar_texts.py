@@ -33,9 +33,14 @@ PICKS = (1.5, 2.5, 2.5)
 
 
 def runs_needed(threshold: float, recall: float) -> int:
-    """Runs after which a pair at ``threshold`` shares a first pick with probability ``recall``."""
-    missed = math.exp(-PICKS[0] * 2 * threshold / (1 + threshold))
-    return math.ceil(math.log(1 - recall) / math.log(missed))
+    """Runs after which a pair at ``threshold`` is found with probability ``recall``, however often its nodes split.
+
+    In a run that splits its nodes at every level, the pair must share a pick at each.
+    It does so least often when one set holds the other: they then share
+    ``threshold`` of the larger one's n-grams.
+    """
+    found = math.prod(1 - math.exp(-picks * threshold) for picks in PICKS)
+    return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -50,3 +50,15 @@ def test_odd_tables(spark):
     got = sorted(((r.doc_id or 0), (r.class_id or 0), r.n_links) for r in link_similar_texts(docs).collect())
     assert got == [(0, 0, 1), (0, 0, 1), (1, 1, 0), (1, 1, 1), (1, 1, 1)]
     assert link_similar_texts(docs.limit(0)).count() == 0
+
+
+def test_pairs_are_found_in_mixed_nodes_that_split_twice(spark):
+    # Made-up texts: every word stands in a third of them, and each second text is the one before with five more words.
+    rng = random.Random(5)
+    rows = []
+    for pair in range(2000):
+        words = rng.sample(range(75), 25)
+        rows += [(2 * pair, " ".join(f"w{w}" for w in words[:20])), (2 * pair + 1, " ".join(f"w{w}" for w in words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = link_similar_texts(docs, words=1, limit=3)
+    assert got.filter("class_id != doc_id - doc_id % 2 or n_links != 1").count() == 0
