@@ -77,14 +77,19 @@ def choose_features(keys: np.ndarray, owner: np.ndarray, grades: np.ndarray, mos
 
 
 def fit_grades(keys: np.ndarray, owner: np.ndarray, grades: np.ndarray, most: int = 1000, steps: int = 400,
-               ridge: float = 1e-4) -> GradeModel:
-    """Fit weights and thresholds by the cumulative logistic loss (gradient steps with momentum and scaling)."""
+               ridge: float = 1e-4, counts: np.ndarray | None = None) -> GradeModel:
+    """Fit weights and thresholds by the cumulative logistic loss (gradient steps with momentum and scaling).
+
+    ``counts`` says how many texts each one stands for; by default, one.
+    """
     top = int(grades.max(initial=0))
     if top == 0 or (grades > 0).all():
         return GradeModel(np.zeros(0, np.uint64), np.zeros(0), np.full(max(top, 1), 30.0 if top == 0 else -30.0))
     chosen = choose_features(keys, owner, grades, most)
     reached = grades[:, None] >= np.arange(1, top + 1)
-    rate = reached.mean(axis=0).clip(1e-6, 1 - 1e-6)
+    part = np.ones(len(grades)) if counts is None else counts
+    part = (part / part.sum())[:, None]
+    rate = (reached * part).sum(axis=0).clip(1e-6, 1 - 1e-6)
     if not len(chosen):
         return GradeModel(chosen, np.zeros(0), -np.log(rate / (1 - rate)))
     at = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
@@ -96,7 +101,7 @@ def fit_grades(keys: np.ndarray, owner: np.ndarray, grades: np.ndarray, most: in
     for step in range(1, steps + 1):
         weights, thresholds = state[:len(chosen)], state[len(chosen):]
         chance = 1 / (1 + np.exp(np.clip(thresholds - (holds @ weights.astype(np.float32))[:, None], -30, 30)))
-        error = (chance - reached) / len(grades)
+        error = (chance - reached) * part
         slope = np.concatenate([holds.T @ error.sum(axis=1).astype(np.float32) + ridge * weights, -error.sum(axis=0)])
         speed, scale = 0.9 * speed + 0.1 * slope, 0.999 * scale + 0.001 * slope ** 2
         state = state - 0.05 * speed / (1 - 0.9 ** step) / (np.sqrt(scale / (1 - 0.999 ** step)) + 1e-8)
@@ -118,7 +123,8 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     ``severity`` is the expected grade, from 0 (harmless); ``toxic`` says whether it
     reaches a half.  ``label`` holds grades, or just 0 and 1: then the toxic
     texts are graded by ``grades_from_flags``.  The model learns from at most
-    ``sample`` labelled texts with grade 0 and as many above (chosen by a hash of their id).  Null labels
+    ``sample`` labelled texts with grade 0 and as many above (chosen by a hash of their id),
+    weighted so that both kinds keep their shares among all labels.  Null labels
     teach nothing; null and empty texts have no features; repeated rows are graded
     alike; an empty table gives an empty one.
     """
@@ -128,6 +134,9 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     chosen = known.filter("grade = 0").orderBy(*order).limit(sample).union(
         known.filter("grade > 0").orderBy(*order).limit(sample))
 
+    totals = {row["high"]: row["count"] for row in known.groupBy((F.col("grade") > 0).alias("high")).count().collect()}
+    low, high = (max(totals.get(kind, 0) / sample, 1.0) for kind in (False, True))
+
     def features(column: pa.Array) -> list[pa.Array]:
         data, offsets = A.text_bytes(column)
         keys, owner = word_features(data, offsets)
@@ -142,7 +151,7 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     grades = taught["grade"].to_numpy(int)
     if grades.max(initial=0) == 1:
         grades = grades_from_flags(keys, owner, grades > 0)
-    model = fit_grades(keys, owner, grades)
+    model = fit_grades(keys, owner, grades, counts=np.where(grades > 0, high, low))
 
     def grade(column: pa.Array) -> list[pa.Array]:
         data, offsets = A.text_bytes(column)
