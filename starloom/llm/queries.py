@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.byte_pairs import add_tokens
 from starloom.llm.contamination import find_contamination
+from starloom.llm.exact_copies import find_exact_copies
 from starloom.llm.licence_texts import known_licences
 from starloom.llm.licences import find_licences
 from starloom.llm.main_text import extract_main_text
@@ -19,6 +20,7 @@ from starloom.llm.quality_ranking import score_quality
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.repeated_passages import remove_repeated_passages
 from starloom.llm.similar_texts import link_similar_texts
+from starloom.llm.token_alignment import align_tokens
 from starloom.llm.toxicity import grade_toxicity
 from starloom.llm.url_rules import judge_urls
 from starloom.session import table_path
@@ -97,3 +99,14 @@ def toxicity_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected severity of every document."""
     labels = _table(spark, source_dir, "labels", "doc_id", "toxic")
     return grade_toxicity(_table(spark, source_dir, "documents", "doc_id", "text"), labels)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document belong together; their files lie in ``$TOKENIZER_DIR``."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(_table(spark, source_dir, "documents", "doc_id", "text"), *files)
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the newest one (by id) with the very same text."""
+    return find_exact_copies(_table(spark, source_dir, "documents", "doc_id", "text"), keep="largest")
