@@ -175,7 +175,7 @@ def _bundle(texts: list[bytes], first: ByteLevelBpe, second: PieceModel) -> tupl
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text: str = "text",
-                 bundle_bytes: int = 1 << 22) -> DataFrame:
+                 bundle_bytes: int = 1 << 21) -> DataFrame:
     """``docs`` without its text, with how two tokenizers' tokens of that text belong together.
 
     ``byte_level_file`` (JSON) gives the A tokens of a space and the text,
