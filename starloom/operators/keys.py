@@ -119,11 +119,13 @@ def extend_surrogate_keys(
     natural: Sequence[str],
     buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the keys of ``current`` and give new members keys above its maximum.
+    """Keep the members of ``current`` and give new ones keys above its maximum.
 
     ``candidates`` holds the dimension's rows (without ``key``) after new data
-    arrived.  Members found in ``current`` by their ``natural`` columns keep
-    their key; the others are numbered from ``max(key) + 1`` without gaps.
+    arrived.  Members found in ``current`` by their ``natural`` columns take the
+    candidates' attributes and keep their key; the
+    others are numbered from ``max(key) + 1`` without gaps.  Members that the
+    candidates lack stay as they are, so that their key is never given again.
     """
     max_key = current.agg(F.max(key)).collect()[0][0] or 0
     known = current.select(key, *natural)
@@ -134,7 +136,8 @@ def extend_surrogate_keys(
         key, F.col(key) + F.lit(max_key)
     )
     ordered = [key] + [c for c in candidates.columns if c != key]
-    return kept.select(*ordered).unionByName(fresh_keyed.select(*ordered))
+    absent = current.join(candidates.select(*natural), list(natural), "left_anti")
+    return kept.select(*ordered).unionByName(fresh_keyed.select(*ordered)).unionByName(absent.select(*ordered))
 
 
 def append_new_members(

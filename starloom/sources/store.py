@@ -57,6 +57,9 @@ class Publication:
 class DatasetStore:
     """Versioned Parquet tables under one root folder."""
 
+    #: Version folders that this process wrote; no others are ever removed.
+    _written: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -86,7 +89,9 @@ class DatasetStore:
     # -- writing -------------------------------------------------------------
     def begin(self, group: str) -> "Transaction":
         """Start a new version of ``group``; nothing is visible until commit."""
-        return Transaction(self, group, new_version())
+        tx = Transaction(self, group, new_version())
+        self._written.add(tx.path)
+        return tx
 
     def groups(self, folder: str) -> list[str]:
         """Names of the groups under ``folder`` that have versions."""
@@ -96,6 +101,45 @@ class DatasetStore:
         """All versions of ``group`` on disk, oldest first."""
         return self._list_dirs(f"{self.root}/{group}/versions")
 
+    def tables(self, group: str, version: str) -> list[str]:
+        """Names of the table folders that ``version`` of ``group`` wrote."""
+        return [t for t in self._list_dirs(f"{self.root}/{group}/versions/{version}") if t != "_work"]
+
+    def read_version(self, group: str, version: str, table: str) -> DataFrame:
+        """``table`` as ``version`` of ``group`` wrote it."""
+        return self.spark.read.parquet(f"{self.root}/{group}/versions/{version}/{table}")
+
+    def unneeded_tables(self, group: str) -> list[tuple[str, str]]:
+        """(version, table) of every stored folder that the newest publication of ``group`` does not use.
+
+        A later version may still read tables of an earlier one, so what counts is
+        whether the newest commit record reaches a folder, not how old it is.  What
+        unfinished versions hold counts as unneeded too; list it while nobody writes.
+        """
+        current = self.latest(group)
+        needed = {self._fs(p)[1].toUri().getPath() for p in current.paths.values() if p} if current else set()
+        found = []
+        for version in self.versions(group):
+            folder = f"{self.root}/{group}/versions/{version}"
+            left = [f"_work/{t}" for t in self._list_dirs(f"{folder}/_work")]
+            found += [(version, t) for t in [*self.tables(group, version), *left]
+                      if self._fs(f"{folder}/{t}")[1].toUri().getPath() not in needed]
+        return found
+
+    def drop_unneeded(self, group: str) -> list[str]:
+        """Delete the unneeded tables that this process wrote; returns the folders of the others.
+
+        Frames still open on an older version lose their files.
+        """
+        others = []
+        for version, table in self.unneeded_tables(group):
+            folder = f"{self.root}/{group}/versions/{version}"
+            if folder in self._written:
+                self._remove_own(f"{folder}/{table}")
+            else:
+                others.append(f"{folder}/{table}")
+        return others
+
     # -- reading -------------------------------------------------------------
     def latest(self, group: str) -> Publication | None:
         """The newest complete publication of ``group``, or None."""
