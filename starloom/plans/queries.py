@@ -8,24 +8,34 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import parse_int_id
 from starloom.operators import QualityError, labelled_counts, require_empty
+from starloom.operators.overlap import column_value_overlap as value_overlap
 from starloom.plans import access as A
 from starloom.plans import analytics as AN
 from starloom.plans import checks as C
 from starloom.plans import deliveries as D
+from starloom.plans import delivery_summaries as DS
 from starloom.plans import identity as I
 from starloom.plans import incremental as INC
 from starloom.plans import marts as M
 from starloom.plans import month_end as ME
+from starloom.plans import retention as R
 from starloom.plans import staging_reports as S
 from starloom.plans import views as V
 from starloom.plans import warehouse as W
 from starloom.plans.context import remember, store_for, warehouse_for
 from starloom.plans.hr_model import LAYERS, REJECT_REASONS
-from starloom.sources.staging import as_staging, load_csv_files, read_table
+from starloom.plans.load_changes import fact_changes
+from starloom.plans.pay_periods import salary_cost_by_month as month_costs
+from starloom.plans.pay_release import write_pay_release
+from starloom.sources.staging import STAGING_COLUMNS, as_staging, load_csv_files, read_table
 
 
 def _raw(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -584,4 +594,56 @@ def dim_employee_history(spark, source_dir):
     return INC.employee_history(_raw(spark, source_dir), _files(spark, source_dir))
 
 
+def load_change_report(spark, source_dir):
+    """What the deliveries changed in the fact, employee by employee."""
+    before = M.fact_rows(_wh(spark, source_dir)).drop("fact_key")
+    return fact_changes(before, fact_incremental_load(spark, source_dir).drop("fact_key"))
+
+
+def salary_cost_by_month(spark, source_dir):
+    """Salary cost per month and state, from the first month after the extract to that of the latest delivery."""
+    latest = _files(spark, source_dir).agg(F.max("extracted_at")).first()[0]
+    first = (dt.date.fromisoformat(INC.SNAPSHOT_DATE).replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    last = latest.date().replace(day=1) if latest else first - dt.timedelta(days=1)
+    return month_costs(dim_employee_history(spark, source_dir), first, last)
+
+
+def delivered_employees_by_period(spark, source_dir):
+    """Estimated distinct delivered employees per state in every period of months."""
+    return DS.employees_by_period(DS.write_summaries(store_for(spark, source_dir), _files(spark, source_dir)))
+
+
+def column_value_overlap(spark, source_dir):
+    """Which staged or delivered columns hold the values of which others."""
+    return value_overlap({
+        "staged": _raw(spark, source_dir).select(*STAGING_COLUMNS),
+        "delivered": D.ingest_deliveries(_files(spark, source_dir))[0].select(*STAGING_COLUMNS)})
+
+
+def anonymous_pay_release(spark, source_dir):
+    """Publish every salary in groups of at least ten employees."""
+    return write_pay_release(store_for(spark, source_dir), M.fact_rows(_wh(spark, source_dir)))
+
+
+# -- retention ----------------------------------------------------------------
+def _own_warehouse(spark, source_dir, purpose):
+    """A warehouse of this run alone, whose older versions may therefore be deleted."""
+    store, group = store_for(spark, source_dir), f"{purpose}-{uuid.uuid4().hex}"
+    return store, group, W.write_warehouse(store, _raw(spark, source_dir), group=group)
+
+
+def stored_layer_versions(spark, source_dir):
+    """Every layer that a build and a delivery load leave on disk, and whether a current table needs it."""
+    store, group, wh = _own_warehouse(spark, source_dir, "retention")
+    INC.write_incremental(store, wh, _merged(spark, source_dir))
+    return R.stored_layers(store, group)
+
+
+def employee_erasure(spark, source_dir):
+    """Erase every hundredth employee id from all layers and all their stored versions."""
+    store, group, wh = _own_warehouse(spark, source_dir, "erasure")
+    ids = wh.staging.select(parse_int_id("emp_id").alias("emp_id")).filter("emp_id % 100 = 0")
+    return R.erase_employees(store, R.publish_with_flat_mart(store, group), ids)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")]
