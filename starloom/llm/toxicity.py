@@ -116,6 +116,18 @@ def grades_from_flags(keys: np.ndarray, owner: np.ndarray, toxic: np.ndarray, gr
     return np.where(toxic, 1 + np.searchsorted(limits, found), 0)
 
 
+def _telling_features(taught: DataFrame, most: int) -> list[int]:
+    """The features that ``choose_features`` would take from ``taught``, counted where the texts are."""
+    high = F.col("grade") > 0
+    n_high, n_low = (max(n, 1) for n in taught.agg(F.count_if(high), F.count_if(~high)).first())
+    counts = taught.select(high.alias("high"), F.explode("features").alias("key")).groupBy("key").agg(
+        (F.count_if("high") / n_high).alias("above"), (F.count_if(~F.col("high")) / n_low).alias("below"))
+    share = (F.col("above") * n_high + F.col("below") * n_low) / (n_high + n_low)
+    z = (F.col("above") - F.col("below")) / F.sqrt(share * (1 - share) * (1 / n_high + 1 / n_low) + 1e-12)
+    clear = counts.withColumn("z", z).filter((F.col("z") > 4) & (F.col("above") > 4 * F.col("below")))
+    return [row["key"] for row in clear.orderBy(F.desc("z"), "key").limit(most).select("key").collect()]
+
+
 def grade_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
                    sample: int = 4000) -> DataFrame:
     """(``id``, ``severity``, ``toxic``) of every row of ``docs``.
@@ -145,8 +157,18 @@ def grade_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
 
     # ``chosen`` has at most two samples' rows, so it can go to every task.
     taught = add_columns(rows.join(F.broadcast(chosen), "id"), ["text"], features, "features array<bigint>",
-                         drop=("text",)).toPandas()
-    keys = np.concatenate([*taught["features"], np.zeros(0, np.int64)]).astype(np.int64).view(np.uint64)
+                         drop=("text",)).checkpoint()
+    telling = np.sort(_telling_features(taught, 1000))
+
+    def keep_telling(column: pa.Array) -> list[pa.Array]:
+        lengths = np.diff(column.offsets.to_numpy())
+        kept = np.isin(column.flatten().to_numpy(), telling)
+        edges = np.concatenate([[0], np.cumsum(kept)])[np.concatenate([[0], np.cumsum(lengths)])]
+        return [pa.ListArray.from_arrays(pa.array(edges, pa.int32()), column.flatten().filter(pa.array(kept)))]
+
+    taught = add_columns(taught, ["features"], keep_telling, "features array<bigint>").toPandas()
+    # Pandas gives empty lists another type, in which keys would lose digits.
+    keys = np.concatenate([np.zeros(0, np.int64), *(np.asarray(x, np.int64) for x in taught["features"])]).view(np.uint64)
     owner = np.repeat(np.arange(len(taught)), [len(x) for x in taught["features"]])
     grades = taught["grade"].to_numpy(int)
     if grades.max(initial=0) == 1:
