@@ -6,7 +6,8 @@ its n-grams by a hash that all sets share, and goes to one node for each.  Simil
 sets pick a common n-gram with high probability; others rarely meet.  Nodes
 above a size, such as those of a widespread boilerplate line, split again by further
 picks.  Small nodes are compared by brute force.  Runs with fresh hashes repeat
-until a pair at the threshold is found with the wanted recall.
+until a pair at the threshold is found with the wanted recall.  Splitting costs recall,
+so texts that lie in a node that split take part in further runs.
 
 Equal sets are first folded into one.  Nodes with the same members are compared
 once.  A pair met in several nodes counts in the first only, so links are counted
@@ -17,11 +18,11 @@ is compared in tiles of fixed size, spread over tasks: no limit drops a link.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import text_arrays as A
@@ -32,14 +33,13 @@ from starloom.operators.components import connected_components
 PICKS = (1.5, 2.5, 2.5)
 
 
-def runs_needed(threshold: float, recall: float) -> int:
-    """Runs after which a pair at ``threshold`` is found with probability ``recall``, however often its nodes split.
+def runs_needed(threshold: float, recall: float, levels: int = len(PICKS)) -> int:
+    """Runs after which a pair at ``threshold`` is found with probability ``recall`` if its nodes have ``levels``.
 
-    In a run that splits its nodes at every level, the pair must share a pick at each.
-    It does so least often when one set holds the other: they then share
-    ``threshold`` of the larger one's n-grams.
+    The pair must share a pick at each level.  It does so least often when one set holds
+    the other: they then share ``threshold`` of the larger one's n-grams.
     """
-    found = math.prod(1 - math.exp(-picks * threshold) for picks in PICKS)
+    found = math.prod(1 - math.exp(-picks * threshold) for picks in PICKS[:levels])
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
 
@@ -75,19 +75,19 @@ def _set_keys(grams: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [k.tobytes() for k in np.ascontiguousarray(keys)]
 
 
-def _picks(grams: np.ndarray, offsets: np.ndarray, runs: int) -> pa.Array:
-    """For each set, its picked n-grams by run and level."""
+def _picks(grams: np.ndarray, offsets: np.ndarray, slots: list[int]) -> pa.Array:
+    """For each set, its picked n-grams in each of ``slots``; a slot is a level of a run."""
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     lists = []
-    for slot in range(runs * len(PICKS)):
+    for slot in slots:
         drawn = A.mix(grams + A.mix(np.uint64([slot + 1])))
         chance = np.minimum(PICKS[slot % len(PICKS)] / np.maximum(sizes, 1), 1.0)
         lists.append(np.flatnonzero(drawn < (chance * (2.0 ** 64 - 2 ** 12)).astype(np.uint64)[owner]))
     at = np.concatenate(lists)
-    slots = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    order = np.lexsort((slots, owner[at]))
-    cell = owner[at][order] * len(lists) + slots[order]
+    place = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    order = np.lexsort((place, owner[at]))
+    cell = owner[at][order] * len(lists) + place[order]
     inner = np.searchsorted(cell, np.arange(len(sizes) * len(lists) + 1)).astype(np.int32)
     keys = pa.array(grams[at][order].view(np.int64))
     return pa.ListArray.from_arrays(pa.array(np.arange(0, len(inner), len(lists), dtype=np.int32)),
@@ -153,21 +153,36 @@ def _node_sizes(paths: DataFrame) -> DataFrame:
     ).filter("members > 1").checkpoint()
 
 
-def _leaves(sets: DataFrame, runs: int, limit: int) -> DataFrame:
+def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs: int, limit: int) -> DataFrame:
     """(set_key, node, members): the nodes in which each set is compared.
 
-    A node above ``limit`` splits, unless that would not part its texts: when two of
+    All sets take part in the ``first`` runs, with their own ``picks``; those in a node
+    above ``limit`` take part in all ``runs``, with the picks of all slots that ``further``
+    gives.  A node above ``limit`` splits, unless that would not part its texts: when two of
     them share a next pick as often as sets do that agree in half of their n-grams.
     """
-    def split(parents: DataFrame, level: int) -> DataFrame:
-        picks = F.col("picks")[F.col("run") * len(PICKS) + level]
+    def split(parents: DataFrame, picks: Column) -> DataFrame:
         return parents.withColumn("pick", F.explode(picks)).select(
             "set_key", "run", F.col("node").alias("parent"), F.xxhash64("node", "run", "pick").alias("node"))
 
-    paths = split(sets.select("set_key", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"),
-                              F.lit(0).cast("bigint").alias("node"), "picks"), 0)
+    def start(sets: DataFrame, low: int, high: int, picks: Column) -> DataFrame:
+        return split(sets.select("set_key", F.explode(F.sequence(F.lit(low), F.lit(high - 1))).alias("run"),
+                                 F.lit(0).cast("bigint").alias("node"), "picks"), picks)
+
+    def slot(level: int) -> Column:
+        return F.col("picks")[F.col("run") * len(PICKS) + level]
+
+    paths = start(sets, 0, first, F.col("picks")[F.col("run")])
     sizes = _node_sizes(paths)
     done = [paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node")]
+    if not sizes.filter(F.col("members") > limit).isEmpty():
+        crowded = paths.join(sizes.filter(F.col("members") > limit).select("node"), "node").select("set_key").distinct()
+        sets = further().join(crowded, "set_key").checkpoint()
+        if runs > first:
+            more = start(sets, first, runs, slot(0))
+            more_sizes = _node_sizes(more)
+            done.append(more.select("set_key", "node").join(more_sizes.filter(F.col("members") <= limit), "node"))
+            paths, sizes = paths.union(more), sizes.union(more_sizes)
     for level in range(1, len(PICKS) + 1):
         large = sizes.filter(F.col("members") > limit)
         if large.isEmpty():
@@ -177,7 +192,7 @@ def _leaves(sets: DataFrame, runs: int, limit: int) -> DataFrame:
             done.append(held)
             break
         held = held.checkpoint()
-        children = split(held.join(sets.select("set_key", "picks"), "set_key"), level)
+        children = split(held.join(sets.select("set_key", "picks"), "set_key"), slot(level))
         sizes = _node_sizes(children)
         met = sizes.groupBy(F.col("parent").alias("node")).agg(
             F.sum(F.col("members") * (F.col("members") - 1.0)).alias("met"))
@@ -208,26 +223,33 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
     classes made of them alone have a null id.  Repeated rows count as copies.
     An empty table gives an empty one.
     """
-    runs = runs_needed(threshold, recall)
-
-    def profile(column: pa.Array) -> list[pa.Array]:
-        data, offsets = A.text_bytes(column)
-        keys, picks = [], []
-        for low, high in A.spans_of_texts(offsets, 1 << 20):
-            grams, edges = ngram_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], words)
-            keys += _set_keys(grams, edges)
-            picks.append(_picks(grams, edges, runs))
-        empty = bytes(16)
-        return [pa.array([None if k == empty else k for k in keys], pa.binary()), pa.concat_arrays(picks)]
-
-    rows = docs.select(named(id).alias("id"), named(text).alias("text"))
-    profiles = add_columns(rows, ["text"], profile, "set_key binary, picks array<array<bigint>>",
-                           drop=("text",)).checkpoint()
+    first, runs = runs_needed(threshold, recall, 1), runs_needed(threshold, recall)
+
+    def profiled(slots: list[int]) -> DataFrame:
+        def profile(column: pa.Array) -> list[pa.Array]:
+            data, offsets = A.text_bytes(column)
+            keys, picks = [], []
+            for low, high in A.spans_of_texts(offsets, 1 << 20):
+                grams, edges = ngram_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], words)
+                keys += _set_keys(grams, edges)
+                picks.append(_picks(grams, edges, slots))
+            empty = bytes(16)
+            return [pa.array([None if k == empty else k for k in keys], pa.binary()), pa.concat_arrays(picks)]
+
+        return add_columns(rows, ["text"], profile, "set_key binary, picks array<array<bigint>>", drop=("text",))
+
+    def further() -> DataFrame:
+        return profiled([*range(runs * len(PICKS))]).filter("set_key is not null").groupBy("set_key").agg(
+            F.first("picks").alias("picks"))
+
+    rows = docs.select(named(id).alias("id"), named(text).alias("text"), F.xxhash64(named(text)).alias("check"))
+    profiles = profiled([run * len(PICKS) for run in range(first)]).checkpoint()
     sets = profiles.filter("set_key is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("picks").alias("picks")).checkpoint()
-    members = _leaves(sets, runs, limit).groupBy("set_key").agg(
+        F.min(F.struct("id", "check")).alias("first"), F.count("*").alias("copies"), F.first("picks").alias("picks"))
+    sets = sets.select("set_key", "first.id", "first.check", "copies", "picks").checkpoint()
+    members = _leaves(sets, further, first, runs, limit).groupBy("set_key").agg(
         F.collect_list(F.struct("node", "members")).alias("nodes"))
-    members = members.join(sets.select("set_key", "id", "copies"), "set_key").checkpoint()
+    members = members.join(sets.select("set_key", "id", "check", "copies"), "set_key").checkpoint()
     bins = 1 + members.select(F.sum(F.size("nodes"))).first()[0] // tile if not members.isEmpty() else 1
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,7 +295,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
         return pa.table([pa.array([r[k] for r in out], t) for k, t in enumerate((pa.binary(), pa.binary(), pa.int64()))],
                         ["id", "token", "links"])
 
-    texts = rows.join(members.withColumnRenamed("id", "first"), F.col("id").eqNullSafe(F.col("first")))
+    texts = rows.join(members.withColumnRenamed("id", "first"), "check").filter(F.col("id").eqNullSafe(F.col("first")))
     found = texts.select("text", "set_key", "copies", "nodes").mapInArrow(
         deliver, "bin string, node bigint, side boolean, set_key binary, copies bigint, nodes binary, grams binary"
     ).groupBy("bin").applyInArrow(compare, "id binary, token binary, links bigint").checkpoint()
