@@ -153,13 +153,29 @@ def _node_sizes(paths: DataFrame) -> DataFrame:
     ).filter("members > 1").checkpoint()
 
 
+def _pack(grams: np.ndarray) -> bytes:
+    """The upper 48 bits of each fingerprint: two texts of 20,000 words share one by chance once in 700,000 pairs."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    grams = np.zeros((len(packed) // 6, 8), np.uint8)
+    grams[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    return grams.view(np.uint64).ravel()
+
+
+def _slots(first: int, runs: int) -> list[int]:
+    """The slots besides those of the first level of the ``first`` runs."""
+    return [run * len(PICKS) + level for run in range(runs) for level in range(len(PICKS)) if level or run >= first]
+
+
 def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs: int, limit: int) -> DataFrame:
     """(set_key, node, members): the nodes in which each set is compared.
 
-    All sets take part in the ``first`` runs, with their own ``picks``; those in a node
-    above ``limit`` take part in all ``runs``, with the picks of all slots that ``further``
-    gives.  A node above ``limit`` splits, unless that would not part its texts: when two of
-    them share a next pick as often as sets do that agree in half of their n-grams.
+    A node above ``limit`` splits, unless that would not part its texts: when two of
+    them share a next pick as often as sets do that agree in half of their n-grams.  All
+    sets take part in the ``first`` runs, with their own ``picks``; those in a node that
+    split take part in all ``runs``.  ``further`` gives the picks of all other slots.
     """
     def split(parents: DataFrame, picks: Column) -> DataFrame:
         return parents.withColumn("pick", F.explode(picks)).select(
@@ -170,39 +186,43 @@ def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs:
                                  F.lit(0).cast("bigint").alias("node"), "picks"), picks)
 
     def slot(level: int) -> Column:
-        return F.col("picks")[F.col("run") * len(PICKS) + level]
-
-    paths = start(sets, 0, first, F.col("picks")[F.col("run")])
-    sizes = _node_sizes(paths)
-    done = [paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node")]
-    if not sizes.filter(F.col("members") > limit).isEmpty():
-        crowded = paths.join(sizes.filter(F.col("members") > limit).select("node"), "node").select("set_key").distinct()
-        sets = further().join(crowded, "set_key").checkpoint()
-        if runs > first:
-            more = start(sets, first, runs, slot(0))
-            more_sizes = _node_sizes(more)
-            done.append(more.select("set_key", "node").join(more_sizes.filter(F.col("members") <= limit), "node"))
-            paths, sizes = paths.union(more), sizes.union(more_sizes)
-    for level in range(1, len(PICKS) + 1):
-        large = sizes.filter(F.col("members") > limit)
-        if large.isEmpty():
-            break
-        held = paths.select("set_key", "run", "node").join(large.drop("parent"), "node")
-        if level == len(PICKS):
-            done.append(held)
-            break
-        held = held.checkpoint()
-        children = split(held.join(sets.select("set_key", "picks"), "set_key"), slot(level))
-        sizes = _node_sizes(children)
-        met = sizes.groupBy(F.col("parent").alias("node")).agg(
-            F.sum(F.col("members") * (F.col("members") - 1.0)).alias("met"))
-        alike = large.join(met, "node").filter(
-            F.col("met") > PICKS[level] / 2 * F.col("members") * (F.col("members") - 1.0)).select("node")
-        done.append(held.join(alike, "node"))
-        dropped = alike.withColumnRenamed("node", "parent")
-        paths, sizes = (x.join(dropped, "parent", "left_anti") for x in (children, sizes))
-        sizes = sizes.checkpoint()
+        earlier = F.least(F.col("run") + (1 if level else 0), F.lit(first))  # slots that ``further`` leaves out
+        return F.col("picks")[F.col("run") * len(PICKS) + level - earlier]
+
+    def descend(paths: DataFrame, picks: DataFrame | None) -> tuple[DataFrame | None, DataFrame | None]:
+        """Split the nodes of ``paths`` down to the leaves; (picks, sets in nodes that split)."""
+        crowded, sizes = None, _node_sizes(paths)
         done.append(paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node"))
+        for level in range(1, len(PICKS) + 1):
+            large = sizes.filter(F.col("members") > limit)
+            if large.isEmpty():
+                break
+            held = paths.select("set_key", "run", "node").join(large.drop("parent"), "node")
+            if level == len(PICKS):
+                done.append(held)
+                break
+            held = held.checkpoint()
+            if picks is None:
+                picks = further().join(held.select("set_key").distinct(), "set_key").checkpoint()
+            children = split(held.join(picks, "set_key"), slot(level))
+            sizes = _node_sizes(children)
+            met = sizes.groupBy(F.col("parent").alias("node")).agg(
+                F.sum(F.col("members") * (F.col("members") - 1.0)).alias("met"))
+            alike = large.join(met, "node").filter(
+                F.col("met") > PICKS[level] / 2 * F.col("members") * (F.col("members") - 1.0)).select("node")
+            done.append(held.join(alike, "node"))
+            if crowded is None:
+                crowded = held.join(alike, "node", "left_anti").select("set_key").distinct()
+            dropped = alike.withColumnRenamed("node", "parent")
+            paths, sizes = (x.join(dropped, "parent", "left_anti") for x in (children, sizes))
+            sizes = sizes.checkpoint()
+            done.append(paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node"))
+        return picks, crowded
+
+    done: list[DataFrame] = []
+    picks, crowded = descend(start(sets, 0, first, F.col("picks")[F.col("run")]), None)
+    if crowded is not None and runs > first:
+        descend(start(picks.join(crowded, "set_key"), first, runs, slot(0)), picks)
     columns = ["set_key", "node", "members", "who"]
     leaves = done[0].select(columns)
     for more in done[1:]:
@@ -239,7 +259,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
         return add_columns(rows, ["text"], profile, "set_key binary, picks array<array<bigint>>", drop=("text",))
 
     def further() -> DataFrame:
-        return profiled([*range(runs * len(PICKS))]).filter("set_key is not null").groupBy("set_key").agg(
+        return profiled(_slots(first, runs)).filter("set_key is not null").groupBy("set_key").agg(
             F.first("picks").alias("picks"))
 
     rows = docs.select(named(id).alias("id"), named(text).alias("text"), F.xxhash64(named(text)).alias("check"))
@@ -263,7 +283,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
                 for k, key in enumerate(_set_keys(grams, edges)):
                     if key != wanted[low + k]:  # another text under the same id
                         continue
-                    packed = grams[edges[k]:edges[k + 1]].tobytes()
+                    packed = _pack(grams[edges[k]:edges[k + 1]])
                     every = np.array([x["node"] for x in nodes[low + k]], np.int64).tobytes()
                     for place in nodes[low + k]:
                         sides = -(-place["members"] // tile)
@@ -286,8 +306,8 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
             part = table.take(pa.array(group)).combine_chunks()
             keys, once = np.unique(np.array(part.column("set_key").to_pylist(), object), return_index=True)
             part = part.take(pa.array(once))
-            sets_, nodes = ([np.frombuffer(x.as_py(), np.uint64 if c == "grams" else np.int64) for x in part.column(c)]
-                            for c in ("grams", "nodes"))
+            sets_ = [_unpack(x.as_py()) for x in part.column("grams")]
+            nodes = [np.frombuffer(x.as_py(), np.int64) for x in part.column("nodes")]
             links, label = _compare(sets_, nodes, int(node[group[0]]), part.column("copies").to_numpy(),
                                     part.column("side").to_numpy(), threshold)
             out += [(keys[i], keys[label[i]], int(links[i])) for i in range(len(keys)) if label[i] != i or links[i]
