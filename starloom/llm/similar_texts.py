@@ -204,18 +204,17 @@ def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs:
             held = held.checkpoint()
             if picks is None:
                 picks = further().join(held.select("set_key").distinct(), "set_key").checkpoint()
-            children = split(held.join(picks, "set_key"), slot(level))
-            sizes = _node_sizes(children)
+            sizes = _node_sizes(split(held.join(picks, "set_key"), slot(level)))
             met = sizes.groupBy(F.col("parent").alias("node")).agg(
                 F.sum(F.col("members") * (F.col("members") - 1.0)).alias("met"))
             alike = large.join(met, "node").filter(
-                F.col("met") > PICKS[level] / 2 * F.col("members") * (F.col("members") - 1.0)).select("node")
+                F.col("met") > PICKS[level] / 2 * F.col("members") * (F.col("members") - 1.0)).select("node").checkpoint()
             done.append(held.join(alike, "node"))
+            parted = held.join(alike, "node", "left_anti").select("set_key", "run", "node")
             if crowded is None:
-                crowded = held.join(alike, "node", "left_anti").select("set_key").distinct()
-            dropped = alike.withColumnRenamed("node", "parent")
-            paths, sizes = (x.join(dropped, "parent", "left_anti") for x in (children, sizes))
-            sizes = sizes.checkpoint()
+                crowded = parted.select("set_key").distinct()
+            sizes = sizes.join(alike.withColumnRenamed("node", "parent"), "parent", "left_anti").checkpoint()
+            paths = split(parted.join(picks, "set_key"), slot(level)).checkpoint()
             done.append(paths.select("set_key", "node").join(sizes.filter(F.col("members") <= limit), "node"))
         return picks, crowded
 
