@@ -232,7 +232,7 @@ def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs:
 
 
 def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8,
-                       words: int = 5, recall: float = 0.9999, limit: int = 2000, tile: int = 1000) -> DataFrame:
+                       words: int = 5, recall: float = 0.9999, limit: int = 2000, tile: int = 1500) -> DataFrame:
     """(``id``, ``class_id``, ``n_links``, ``n_copies``) of every row of ``docs``.
 
     ``class_id`` is the smallest id among the texts connected by links;
