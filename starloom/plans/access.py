@@ -9,6 +9,8 @@ those folders must stay closed to role users.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def role_column_exposure(access: DataFrame) -> DataFrame:
 
 
 def _role_group(role: str) -> str:
-    return f"roles/{role}"
+    """The role's own folder, whatever characters its name has."""
+    return f"roles/{quote(role, safe='').replace('.', '%2E')}"
 
 
 def publish_marts(store, wh: Warehouse, group: str = "marts", views: bool = True) -> DataFrame:
@@ -104,7 +107,7 @@ def publish_for_role(store, wh: Warehouse, access: DataFrame) -> list[tuple[str,
     """
     named = {(r["role"], r["dataset"]) for r in access.select("role", "dataset").distinct().collect()}
     grants = sorted((r, d) for r, d in named if d in DATASET_COLUMNS)
-    roles = sorted({r for r, _ in named} | set(store.groups("roles")))
+    roles = sorted({r for r, _ in named} | set(map(unquote, store.groups("roles"))))
     datasets = published_datasets(wh)
     versions = {role: store.begin(_role_group(role)) for role in roles}
     try:
