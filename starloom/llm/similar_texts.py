@@ -10,7 +10,7 @@ until a pair at the threshold is found with the wanted recall.  Splitting costs
 so texts that lie in a node that split take part in further runs.
 
 Equal sets are first folded into one.  Nodes with the same members are compared
-once.  A pair met in several nodes counts in the first only, so links are counted
+once, and nodes that share most of their members are folded into one.  A pair met in several nodes counts in the first only, so links are counted
 without listing pairs.  A node that stays large because its texts are all alike
 is compared in tiles of fixed size, spread over tasks: no limit drops a link.
 """
@@ -170,7 +170,7 @@ def _slots(first: int, runs: int) -> list[int]:
 
 
 def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs: int, limit: int) -> DataFrame:
-    """(set_key, node, members): the nodes in which each set is compared.
+    """(set_key, node): the nodes in which sets meet.
 
     A node above ``limit`` splits, unless that would not part its texts: when two of
     them share a next pick as often as sets do that agree in half of their n-grams.  All
@@ -228,7 +228,25 @@ def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs:
         leaves = leaves.union(more.select(columns))
     leaves = leaves.checkpoint()
     first = leaves.groupBy("members", "who").agg(F.min("node").alias("node")).select("node")
-    return leaves.join(first, "node").select("set_key", "node", "members").distinct()
+    return leaves.join(first, "node").select("set_key", "node").distinct().checkpoint()
+
+
+def _folded(leaves: DataFrame) -> DataFrame:
+    """(set_key, node, members): nodes with much the same texts are folded into one.
+
+    Near copies meet in many nodes, each of which lacks a few of them.  Every set names
+    its largest node, and a node moves into the one that most of its sets name.  All its sets move
+    together, so no pair is lost, and each is sent to one comparison instead of many.
+    """
+    def sized(nodes: DataFrame) -> DataFrame:
+        return nodes.join(nodes.groupBy("node").agg(F.count("*").alias("members")), "node")
+
+    largest = sized(leaves).groupBy("set_key").agg(F.max_by("node", F.struct("members", "node")).alias("home"))
+    votes = leaves.join(largest, "set_key").groupBy("node", "home").agg(F.count("*").alias("votes"))
+    homes = votes.groupBy("node").agg(F.max_by("home", F.struct("votes", "home")).alias("home"),
+                                      F.max("votes").alias("most"), F.sum("votes").alias("all"))
+    homes = homes.select("node", F.when(F.col("most") * 2 >= F.col("all"), F.col("home")).otherwise(F.col("node")).alias("home"))
+    return sized(leaves.join(homes, "node").select("set_key", F.col("home").alias("node")).distinct().checkpoint())
 
 
 def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8,
@@ -266,7 +284,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
     sets = profiles.filter("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("id", "check")).alias("first"), F.count("*").alias("copies"), F.first("picks").alias("picks"))
     sets = sets.select("set_key", "first.id", "first.check", "copies", "picks").checkpoint()
-    members = _leaves(sets, further, first, runs, limit).groupBy("set_key").agg(
+    members = _folded(_leaves(sets, further, first, runs, limit)).groupBy("set_key").agg(
         F.collect_list(F.struct("node", "members")).alias("nodes"))
     members = members.join(sets.select("set_key", "id", "check", "copies"), "set_key").checkpoint()
     bins = 1 + members.select(F.sum(F.size("nodes"))).first()[0] // tile if not members.isEmpty() else 1
