@@ -226,7 +226,8 @@ def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs:
     leaves = done[0].select(columns)
     for more in done[1:]:
         leaves = leaves.union(more.select(columns))
-    leaves = leaves.checkpoint()
+    # The union has the tasks of all its parts; as many as a single part has will do.
+    leaves = leaves.coalesce(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
     first = leaves.groupBy("members", "who").agg(F.min("node").alias("node")).select("node")
     return leaves.join(first, "node").select("set_key", "node").distinct().checkpoint()
 
