@@ -121,4 +121,34 @@ none text 3 3 0
 none text 4 0 0
 none text 2 2 0
 none text 3 0 0
+
+# press review: paragraphs of which about half is linked
+side text 1 1 0
+main heading 3 0 1
+main text 34 17 1
+main text 52 21 1
+main text 27 15 1
+main text 44 24 1
+main text 7 7 0
+main text 5 5 0
+side text 6 2 0
+
+# page without hints: short heading between menu and prose, linked paragraph
+none text 1 1 0
+none text 2 2 0
+none heading 1 0 1
+none text 38 0 1
+none text 36 18 1
+none text 17 0 1
+none text 1 1 0
+
+# page without hints: two short headings
+none text 2 2 0
+none text 1 1 0
+none heading 2 0 1
+none text 19 0 1
+none heading 1 0 1
+none text 33 2 1
+none text 2 2 0
+none text 3 0 0
 """

@@ -44,6 +44,18 @@ SIDE_WORDS = frozenset(
     " promo promotion recommended related replies reply respond search share sharing sidebar signup skip social"
     " sponsor sponsored subscribe subscription toolbar topbar widget widgets".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
+WRAPPER_WORDS = frozenset("area box container grid inner layout outer row wrap wrapper".split())
+
+
+def _name_hint(name: str) -> str:
+    """What one class, id or role says: main, side, head, ``maybe side`` (``has-sidebar``) or nothing."""
+    words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())
+    side, main = (any(w in known for w in words) for known in (SIDE_WORDS, MAIN_WORDS))
+    if side and main:  # a wrapper holds both; otherwise it is a part of the article's page, like post-comments
+        return "" if words[-1] in WRAPPER_WORDS else "side"
+    if side:
+        return "side" if all(w in SIDE_WORDS for w in words) else "maybe side"
+    return "main" if main else "head" if "header" in words else ""
 
 
 @lru_cache(maxsize=10_000)
@@ -57,7 +69,7 @@ def _hint(tag: str, attributes: str) -> str:
         return "side"
     if tag in ("html", "body"):
         return ""
-    words: set[str] = set()
+    hints: set[str] = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value == "true":
@@ -66,12 +78,12 @@ def _hint(tag: str, attributes: str) -> str:
             if re.search(r"display\s*:\s*none", value, re.I):
                 return "side"
             continue
-        words.update(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
-    if words & SIDE_WORDS:
+        hints.update(map(_name_hint, value.split()))
+    if "side" in hints or "maybe side" in hints and "main" not in hints:
         return "side"
-    if tag == "header" or "header" in words:
+    if tag == "header" or "head" in hints:
         return "head"
-    return "main" if words & MAIN_WORDS else ""
+    return "main" if "main" in hints else ""
 
 
 @dataclass

@@ -30,6 +30,25 @@ def test_page_without_hints(tree):
     assert main_text(page, tree) == f"{PROSE}\n{PROSE}"
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "content-sidebar-wrap", "entry-content share-enabled",
+                                   "post search-result"])
+def test_names_that_only_mention_a_side_part(tree, names):
+    page = f"""<nav><a>Home</a></nav><div class="{names}"><h1>The river</h1><p>{PROSE}</p><p>{PROSE}</p>
+    <div class="post-comments"><p>{PROSE}</p></div><div class="related-content"><p>{PROSE}</p></div></div>"""
+    assert main_text(page, tree) == f"The river\n{PROSE}\n{PROSE}"
+
+
+def test_paragraph_with_many_links(tree):
+    linked = " ".join(f"<a>The {w} report</a> on the river came out and was read" for w in "first second third".split())
+    page = f"<nav><a>Home</a></nav><article><p>{PROSE}</p><p>{linked} <a>by all the people of the valley</a></p><p>{PROSE}</p></article>"
+    assert main_text(page, tree).count("\n") == 2
+
+
+def test_short_heading_after_a_menu_without_hints(tree):
+    page = f"<div><a>Home</a></div><div><a>Our news</a></div><h1>River</h1><p>{PROSE}</p><p>{PROSE}</p><p><a>Top</a></p>"
+    assert main_text(page, tree) == f"River\n{PROSE}\n{PROSE}"
+
+
 def test_article_of_one_short_line(tree):
     assert main_text("<nav><a>Home page</a></nav><article><p>Yes.</article><footer><a>Us</a></footer>", tree) == "Yes."
 
