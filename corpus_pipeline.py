@@ -25,41 +25,54 @@ from starloom.llm.similar_texts import link_similar_texts
 from starloom.session import shared_dir, table_path
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key that only rows of equal id and text share, even where ids are null or repeat."""
-    return docs.withColumn("row_key", F.concat_ws(
-        ":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text").cast("string")))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as one value, ``row``, beside the columns that stages read and its ``row_key``.
+
+    Only rows of equal id and text share a key, even where ids are null or repeat.  Columns
+    of ``docs`` cannot clash with those that a stage adds.
+    """
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text").cast("string"))
+    return docs.select(key.alias("row_key"), F.struct("*").alias("row"), "text", "lang", "source")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    keyed = _with_key(docs)
-    kept = judge_quality(keyed).filter("kept").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules.  Null and empty texts go; repeated rows stay or go together."""
+    keyed = _keyed(docs)
+    kept = judge_quality(keyed.drop("row")).filter("kept").select("row_key")
+    return keyed.join(kept, "row_key", "left_semi").select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near copies, and all that have none."""
-    keyed = _with_key(docs)
-    kept = link_similar_texts(keyed, "row_key").filter("row_key = class_id").select("row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    """One document of each group of near copies, and all that have none.
+
+    Of repeated rows one stays.  Texts without words are not alike: each id keeps its own.
+    """
+    keyed = _keyed(docs)
+    kept = link_similar_texts(keyed.select("row_key", "text"), "row_key").filter("row_key = class_id").select("row_key")
+    return keyed.select("row_key", "row").join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents without the passages that others repeat; those of which no words remain go."""
+    """Documents without the passages that others repeat; those of which no words remain go.
+
+    Null texts and those too short for a passage stay as they are; repeated rows cut each other.
+    """
     left = F.col("text").cast("string")
     # A cut may split a character; its remains go too.
     whole = F.when(F.is_valid_utf8(left), left).otherwise(F.replace(F.make_valid_utf8(left), F.lit("�"), F.lit("")))
-    cut = remove_repeated_passages(docs).withColumn("text", whole).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cut.filter("n_removed = 0 or trim(text) <> ''").select(docs.columns)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in new]
+    cut = remove_repeated_passages(docs.select("text", F.struct(*rest).alias("row"))).withColumn("text", whole)
+    return cut.filter("n_removed = 0 or trim(text) <> ''").select(
+        *[new[c].alias(c) if c in new else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    keyed = _with_key(docs)
+    """Documents that hold no benchmark item.  Null and empty texts stay; repeated rows stay or go together."""
+    keyed = _keyed(docs)
     benchmark = spark.read.parquet(table_path(source_dir, "benchmark"))
-    held = find_contamination(keyed, benchmark, "row_key").select("row_key").distinct()
-    return keyed.join(held, "row_key", "left_anti").select(docs.columns)
+    held = find_contamination(keyed.select("row_key", "text"), benchmark, "row_key").select("row_key").distinct()
+    return keyed.join(held, "row_key", "left_anti").select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
