@@ -141,4 +141,5 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     judged = robust_distances(points.drop("own_cell", "wide_cell", "large").checkpoint(),
                               {f"f_{n}": floor for n, (_, floor) in FEATURES.items()})
     usual = F.coalesce(F.col("distance") <= chi_squared_quantile(1 - tail, len(FEATURES)), F.lit(True))
-    return judged.select("row.*", "distance", (~F.col("row.base_failed") & usual).alias("kept"))
+    rest = [F.col("row").getField(c).alias(c) for c in counted.columns if c not in ("distance", "kept")]
+    return judged.select(*rest, "distance", (~F.col("row.base_failed") & usual).alias("kept"))

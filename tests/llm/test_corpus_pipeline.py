@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as P
 
 
@@ -17,6 +19,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows += [(None, prose(rng, 99)), (None, prose(rng, 99)), (5, clean[5])]
     docs = spark.createDataFrame([(i, t, "en", None, len(t or "")) for i, t in rows],
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    extra = ["kept", "distance", "row_key", "row", "n_removed"]
+    docs = docs.select("*", *[F.lit(name).alias(name) for name in extra])
     spark.createDataFrame([(7, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {}
     for number, (name, stage) in enumerate(P.STAGES):
@@ -24,6 +28,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert number == 4 or out.columns == docs.columns
         out.write.parquet(f"{tmp_path}/{number}")
         docs = spark.read.parquet(f"{tmp_path}/{number}")
+        assert docs.select(extra).distinct().collect() == [tuple(extra)]
         kept[name] = sorted(-1 if r.doc_id is None else r.doc_id for r in docs.select("doc_id").collect())
     good = [*range(60)]
     assert kept["quality rules"] == [-1, -1, *sorted([*good, 5]), 100, 101, 200, 201, 300]
