@@ -227,6 +227,7 @@ def _leaves(sets: DataFrame, further: Callable[[], DataFrame], first: int, runs:
     for more in done[1:]:
         leaves = leaves.union(more.select(columns))
     # The union has the tasks of all its parts; as many as a single part has will do.
+    _free_shuffles(sets)
     leaves = leaves.coalesce(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))).checkpoint()
     first = leaves.groupBy("members", "who").agg(F.min("node").alias("node")).select("node")
     return leaves.join(first, "node").select("set_key", "node").distinct().checkpoint()
@@ -250,6 +251,11 @@ def _folded(leaves: DataFrame) -> DataFrame:
     return sized(leaves.join(homes, "node").select("set_key", F.col("home").alias("node")).distinct().checkpoint())
 
 
+def _free_shuffles(df: DataFrame) -> None:
+    """Let executors delete the shuffle files of finished steps: they do once the driver's JVM drops the plans."""
+    df.sparkSession.sparkContext._jvm.System.gc()
+
+
 def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text", threshold: float = 0.8,
                        words: int = 5, recall: float = 0.9999, limit: int = 2000, tile: int = 1500) -> DataFrame:
     """(``id``, ``class_id``, ``n_links``, ``n_copies``) of every row of ``docs``.
@@ -288,6 +294,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
     members = _folded(_leaves(sets, further, first, runs, limit)).groupBy("set_key").agg(
         F.collect_list(F.struct("node", "members")).alias("nodes"))
     members = members.join(sets.select("set_key", "id", "check", "copies"), "set_key").checkpoint()
+    _free_shuffles(members)
     bins = 1 + members.select(F.sum(F.size("nodes"))).first()[0] // tile if not members.isEmpty() else 1
 
     def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,6 +345,7 @@ def link_similar_texts(docs: DataFrame, id: str = "doc_id", text: str = "text",
         deliver, "bin string, node bigint, side boolean, set_key binary, copies bigint, nodes binary, grams binary"
     ).groupBy("bin").applyInArrow(compare, "id binary, token binary, links bigint").checkpoint()
 
+    _free_shuffles(found)
     groups = connected_components(found.select("id", "token").union(found.select("token", "token")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = groups.join(links, "id", "left").withColumnRenamed("id", "set_key")
