@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.quality_ranking import fit_preferences, score_quality
+from starloom.llm.quality_ranking import fit_preferences, preferred_pairs, score_quality
 from starloom.llm.toxicity import fit_grades, grade_toxicity
 
 
@@ -26,6 +26,15 @@ def test_preferences_recover_the_order():
     assert weights == pytest.approx(truth, abs=0.25)
 
 
+def test_every_labelled_row_is_compared(spark):
+    for n_good, n_bad in ((70, 9), (9, 70)):
+        rows = [(i, i < n_good, *(float(i == k) for k in range(79))) for i in range(79)]
+        names = [f"x{k}" for k in range(79)]
+        taught = spark.createDataFrame(rows, ["id", "good", *names])
+        gaps = np.array([r.gaps for r in preferred_pairs(taught, names, n_good, n_bad).collect()])
+        assert (gaps.max(axis=0)[:n_good] == 1).all() and (gaps.min(axis=0)[n_good:] == -1).all()
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(2)
     docs, labels = [], []
