@@ -84,11 +84,13 @@ def anonymous_groups(df: DataFrame, person: str, columns: Sequence[str], k: int
         return df.limit(0).select("*", *[F.col(c).alias(f"{c}_{side}") for c in columns for side in ("from", "to")])
     done, sizes = [], rows.groupBy("group").count()
     while not (large := sizes.filter(F.col("count") > fits)).isEmpty():
-        cuts = _cut_large(rows.join(large.select("group"), "group", "left_semi"), names, k).checkpoint()
+        # Few groups are large; sent to every task, they leave a group's rows spread as they are.
+        large = F.broadcast(large.select("group").checkpoint())
+        cuts = F.broadcast(_cut_large(rows.join(large, "group", "left_semi"), names, k).checkpoint())
         done.append(rows.join(large, "group", "left_semi").join(cuts, "group", "left_anti"))
         value = F.array(*names)[F.col("column")]
         side = F.when(F.col("cut").isNull(), F.col("group")).otherwise(F.xxhash64("group", value <= F.col("cut")))
-        rows = rows.join(large.select("group").join(cuts, "group", "left_anti"), "group", "left_anti").join(
+        rows = rows.join(F.broadcast(large.join(cuts, "group", "left_anti")), "group", "left_anti").join(
             cuts, "group", "left").withColumn("group", side).drop("column", "cut").checkpoint()
         sizes = rows.groupBy("group").count()
 
