@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import full_name, mask_prefix, rounded_mean
@@ -222,7 +222,8 @@ def workforce_cube(wh: Warehouse) -> DataFrame:
     """Headcount, employees and pay for every combination of five attributes, with all subtotals.
 
     An attribute that is NULL stands for all its values.  Rows are first reduced
-    to one per employee and combination, which the 32 groupings then share.
+    to one per employee and combination, which the 32 groupings then share.  Employees
+    with a single combination are merely added up; only the others' ids must be told apart.
     """
     f = wh.fact.select("emp_id", "location_key", "gender_key", "age_band_key", "salary_band_key",
                        "hire_date_key", "salary")
@@ -230,8 +231,12 @@ def workforce_cube(wh: Warehouse) -> DataFrame:
     f = _with_date(f, wh, "hire", {"year": "hire_year"})
     per_employee = f.groupBy(*CUBE_ATTRIBUTES, "emp_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("salary").alias("paid"))
-    cube = per_employee.cube(*CUBE_ATTRIBUTES).agg(
-        F.sum("n").alias("headcount"), F.count_distinct("emp_id").alias("employees"),
+    alone = F.count(F.lit(1)).over(Window.partitionBy("emp_id")) == 1
+    per_combination = per_employee.withColumn("alone", alone).groupBy(
+        *CUBE_ATTRIBUTES, F.when(~F.col("alone"), F.col("emp_id")).alias("several")).agg(
+        F.sum("n").alias("n"), F.sum("paid").alias("paid"), F.count_if("alone").alias("single"))
+    cube = per_combination.cube(*CUBE_ATTRIBUTES).agg(
+        F.sum("n").alias("headcount"), (F.count_distinct("several") + F.sum("single")).alias("employees"),
         F.sum("paid").cast("decimal(22,2)").alias("total_payroll"))
     mean = F.round(F.col("total_payroll") / F.col("headcount"), 2).cast("decimal(16,2)")
     # An empty fact still has a grand total, of no rows.

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from starloom.operators.linkage import link_records
 from starloom.operators.overlap import column_value_overlap
+from starloom.plans import queries as Q
 from starloom.plans.delivery_summaries import employees_by_period
 from starloom.plans.pay_periods import salary_cost_by_month
 
@@ -67,3 +68,9 @@ def test_misspelt_records_find_their_entry(spark):
     assert sum(a == b for a, b in linked) >= 0.98 * len(linked)
     assert sum(a == b for a, b in linked) >= 0.95 * 600
     assert all((r["probability"] is None) == (r["matched_id"] is None) for r in got)
+
+
+def test_cube_tells_only_repeated_ids_apart(spark, sf_small):
+    plan = Q.workforce_cube(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Expand" in line]
+    assert grouped and not any("emp_id" in line for line in grouped)
