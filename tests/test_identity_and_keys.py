@@ -74,3 +74,11 @@ def test_many_copies_of_one_row_get_the_same_keys_either_way(spark):
     right = sorted((r["k"], r["a"], r["b"]) for r in split.collect())
     assert [r[0] for r in left] == list(range(1, 9001))
     assert left == right
+
+
+def test_rows_with_few_copies_are_moved_once(spark):
+    base = spark.range(0, 3000).select((F.col("id") % 900).alias("a"), F.col("id").cast("string").alias("b"))
+    keyed = assign_surrogate_keys(base, "k", ["a", "b"], buckets=8, repeated=True)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(r.k for r in keyed.select("k").collect()) == list(range(1, 3001))
