@@ -31,6 +31,7 @@ from starloom.operators.quality import (
     orphan_keys,
     repeated_keys,
     require_empty,
+    same_rows,
 )
 
 __all__ = [
@@ -53,6 +54,7 @@ __all__ = [
     "require_empty",
     "role_playing_join",
     "seed_dimension",
+    "same_rows",
     "snowflake_join",
     "top_k",
     "union_distinct",

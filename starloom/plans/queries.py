@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import parse_int_id
-from starloom.operators import QualityError, labelled_counts, require_empty
+from starloom.operators import QualityError, labelled_counts, require_empty, same_rows
 from starloom.operators.overlap import column_value_overlap as value_overlap
 from starloom.plans import access as A
 from starloom.plans import analytics as AN
@@ -418,8 +418,7 @@ def hr_warehouse_rerun(spark, source_dir):
     rows = []
     for layer in LAYERS:
         a, b = first.table(layer), second.table(layer)
-        same = a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-        rows.append((layer, int(second.rows[layer]), bool(same)))
+        rows.append((layer, int(second.rows[layer]), same_rows(a, b)))
     return spark.createDataFrame(rows, "layer string, row_count long, same_as_first boolean")
 
 
@@ -438,13 +437,13 @@ def surrogate_keys_stable(spark, source_dir):
     parts = []
     for table, key in keys.items():
         a, b = first.table(table), second.table(table)
-        diff = a.exceptAll(b).limit(1).count() + b.exceptAll(a).limit(1).count()
+        same = same_rows(a, b)
         stats = a.agg(
             F.count(F.lit(1)).alias("row_count"),
             F.min(key).cast("long").alias("min_key"),
             F.max(key).cast("long").alias("max_key"),
             F.count_distinct(key).alias("distinct_keys"),
-        ).select(F.lit(table).alias("table_name"), "*", F.lit(diff == 0).alias("same_keys"))
+        ).select(F.lit(table).alias("table_name"), "*", F.lit(same).alias("same_keys"))
         parts.append(stats)
     out = parts[0]
     for p in parts[1:]:

@@ -5,7 +5,7 @@ from collections import defaultdict
 import duckdb
 from pyspark.sql import functions as F
 
-from starloom.operators import assign_surrogate_keys
+from starloom.operators import assign_surrogate_keys, same_rows
 from starloom.plans import queries as Q
 
 
@@ -82,3 +82,11 @@ def test_rows_with_few_copies_are_moved_once(spark):
     plan = keyed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert sorted(r.k for r in keyed.select("k").collect()) == list(range(1, 3001))
+
+
+def test_same_rows_counts_copies_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, s string")
+    assert same_rows(a, a.repartition(3))
+    for other in ([(1, None), (2, "x"), (2, "x")], [(1, None), (2, "x")], [(1, None), (1, ""), (2, "x")]):
+        assert not same_rows(a, spark.createDataFrame(other, a.schema)) and not same_rows(
+            spark.createDataFrame(other, a.schema), a)
