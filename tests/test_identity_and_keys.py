@@ -5,8 +5,10 @@ from collections import defaultdict
 import duckdb
 from pyspark.sql import functions as F
 
+from rows import edge_rows, staging_frame
 from starloom.operators import assign_surrogate_keys, same_rows
 from starloom.plans import queries as Q
+from starloom.plans import warehouse as W
 
 
 def test_identity_clusters_match_union_find(spark, sf_mid):
@@ -90,3 +92,18 @@ def test_same_rows_counts_copies_and_nulls(spark):
     for other in ([(1, None), (2, "x"), (2, "x")], [(1, None), (2, "x")], [(1, None), (1, ""), (2, "x")]):
         assert not same_rows(a, spark.createDataFrame(other, a.schema)) and not same_rows(
             spark.createDataFrame(other, a.schema), a)
+
+
+def test_columns_that_are_not_returned_still_decide_the_keys(spark):
+    base = spark.range(0, 3000).select(F.col("id").alias("a"), F.col("id").cast("string").alias("b"))
+    for options in ({}, {"repeated": True, "chunk_rows": 50}):
+        whole = assign_surrogate_keys(base, "k", ["b", "a"], buckets=8)
+        short = assign_surrogate_keys(base, "k", ["b", "a"], buckets=8, columns=["a"], **options)
+        assert short.columns == ["k", "a"]
+        assert same_rows(whole.select("k", "a"), short)
+
+
+def test_numbering_employees_moves_their_ids_only(spark):
+    employees = W.dim_employee(W.load_extract(staging_frame(spark, edge_rows())))
+    numbering = employees._jdf.queryExecution().optimizedPlan().toString().partition("Window")[2]
+    assert "emp_id" in numbering and "lower(" not in numbering  # only the e-mail address is lower-cased
