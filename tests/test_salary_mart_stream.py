@@ -45,3 +45,15 @@ def test_equals_the_batch_mart_after_every_round(spark):
         got = read_salary_mart(store)
         assert got.dtypes == want.dtypes
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_keeps_state_for_delivered_employees_only(spark):
+    root = f"{shared_dir(spark)}/salary-mart-{uuid.uuid4().hex[:8]}"
+    store = DatasetStore(spark, f"{root}/store")
+    wh = W.write_warehouse(store, staging_frame(spark, edge_rows()))
+    rows = delivery("a.csv", T0, T0, [row(1, {"salary": "90000"}), row(70, {})])
+    spark.createDataFrame(rows, S.HR_FILES_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/0")
+    query = start_salary_mart(S.delivery_stream(spark, f"{root}/landing/*"), wh, store, f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.exception() is None
+    assert sum(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) == 2
