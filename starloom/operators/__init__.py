@@ -17,6 +17,7 @@ from starloom.operators.joins import (
     lookup_key,
     role_playing_join,
     snowflake_join,
+    without_ids,
 )
 from starloom.operators.keys import (
     append_new_members,
@@ -58,4 +59,5 @@ __all__ = [
     "snowflake_join",
     "top_k",
     "union_distinct",
+    "without_ids",
 ]

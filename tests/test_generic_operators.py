@@ -13,6 +13,7 @@ from starloom.operators import (
     repeated_keys,
     seed_dimension,
     union_distinct,
+    without_ids,
 )
 
 
@@ -50,3 +51,17 @@ def test_min_survivor_and_union(spark, sf_small):
     keys = union_distinct(lineitem.select(F.col("l_orderkey").alias("k")),
                           lineitem.select(F.col("l_orderkey").alias("k")))
     assert keys.count() == merged.count()
+
+
+def test_rows_without_listed_ids_stay_where_they_are(spark):
+    numbers = [None, -2**31, -32769, -32768, -32767, -8, -1, 0, 1, 7, 8, 32768, 32769, 65536, 2**31 - 1]
+    df = spark.createDataFrame([(n, str(n)) for n in numbers * 2], "n int, s string")
+    for listed in ([], [-8, 0, 8], [-2**31, -32768, 32768, 2**31 - 1], numbers):
+        ids = spark.createDataFrame([(n,) for n in listed], "n int")
+        expected = sorted(str(n) for n in numbers * 2 if n is None or n not in listed)
+        for most_blocks in (4096, 0):
+            left = without_ids(df, F.col("n"), ids, most_blocks)
+            assert left.columns == ["n", "s"]
+            assert sorted(r.s for r in left.collect()) == expected
+    plan = without_ids(df, F.col("n"), ids)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan and "LeftAnti" not in plan
