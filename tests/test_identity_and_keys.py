@@ -5,8 +5,8 @@ from collections import defaultdict
 import duckdb
 from pyspark.sql import functions as F
 
-from rows import edge_rows, staging_frame
-from starloom.operators import assign_surrogate_keys, same_rows
+from rows import edge_rows, row, staging_frame
+from starloom.operators import assign_surrogate_keys, extend_surrogate_keys, same_rows
 from starloom.plans import queries as Q
 from starloom.plans import warehouse as W
 
@@ -86,6 +86,18 @@ def test_rows_with_few_copies_are_moved_once(spark):
     assert sorted(r.k for r in keyed.select("k").collect()) == list(range(1, 3001))
 
 
+def test_members_that_a_load_lacks_keep_their_keys(spark):
+    current = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, None, "x"), (4, "c", "x")], "k long, n string, v string")
+    new = spark.createDataFrame([("a", "y"), ("d", "y")], "n string, v string")
+    for few in (100, 0):
+        got = extend_surrogate_keys(current, new, "k", ["n"], few=few)
+        assert sorted(tuple(r) for r in got.collect()) == [
+            (1, "a", "y"), (2, "b", "x"), (3, None, "x"), (4, "c", "x"), (5, "d", "y")]
+    whole = extend_surrogate_keys(current.filter("k = 1"), new, "k", ["n"])
+    plan = whole._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and "LeftSemi" not in plan  # no member is absent, so none is looked for again
+
+
 def test_same_rows_counts_copies_and_nulls(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, s string")
     assert same_rows(a, a.repartition(3))
