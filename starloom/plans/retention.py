@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import parse_int_id
+from starloom.operators import without_ids
 from starloom.plans.marts import mart_employee_flat
 from starloom.plans.warehouse import Warehouse, read_warehouse
 
@@ -49,10 +50,10 @@ def erase_employees(store, wh: Warehouse, erased: DataFrame) -> DataFrame:
     employee dimension, the fact and the flat mart.  Raises if older versions remain that
     another process wrote, since this one may not delete them.
     """
-    ids = erased.select(F.col("emp_id").cast("int").alias("erased_id")).distinct()
+    ids = erased.select(F.col("emp_id").cast("int").alias("erased_id"))
 
     def without(df: DataFrame, id) -> DataFrame:
-        return df.join(ids, id == F.col("erased_id"), "left_anti")
+        return without_ids(df, id, ids)
 
     before = dict(wh.publication.row_counts)
     before.setdefault("mart_employee_flat", before["fact_hr"])
