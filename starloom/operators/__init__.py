@@ -32,6 +32,7 @@ from starloom.operators.quality import (
     orphan_keys,
     repeated_keys,
     require_empty,
+    row_digest,
     same_rows,
 )
 
@@ -54,6 +55,7 @@ __all__ = [
     "repeated_keys",
     "require_empty",
     "role_playing_join",
+    "row_digest",
     "seed_dimension",
     "same_rows",
     "snowflake_join",

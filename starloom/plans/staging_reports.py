@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import EXACT, normalize_code, to_measure
+from starloom.operators import row_digest
 from starloom.plans.hr_model import AGE_BAND_SEED, SALARY_BAND_SEED, UNKNOWN_GENDER
 from starloom.plans.warehouse import Warehouse, clean_extract
 from starloom.sources.staging import STAGING_COLUMNS, as_staging
@@ -187,7 +188,9 @@ def _merge_report(staging: DataFrame, ids: DataFrame, wh: Warehouse) -> DataFram
 
     with_id = staging.filter(F.col("emp_id").isNotNull()).withColumn("_id", parse_int_id("emp_id"))
     with_id = with_id.filter(F.col("_id").isNotNull())
-    per_full_row = with_id.groupBy("_id", *STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Equal rows have equal digests, which are far shorter than the rows.
+    per_full_row = with_id.select("_id", "emp_id", row_digest(STAGING_COLUMNS).alias("digest")).groupBy(
+        "_id", "emp_id", "digest").agg(F.count(F.lit(1)).alias("n"))
     counts = per_full_row.groupBy(F.col("_id").alias("emp_id")).agg(
         F.sum("n").cast("long").alias("staged_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

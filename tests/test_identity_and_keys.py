@@ -9,6 +9,7 @@ from rows import edge_rows, row, staging_frame
 from starloom.operators import assign_surrogate_keys, extend_surrogate_keys, same_rows
 from starloom.plans import queries as Q
 from starloom.plans import warehouse as W
+from starloom.plans.staging_reports import employee_merge_report
 
 
 def test_identity_clusters_match_union_find(spark, sf_mid):
@@ -98,6 +99,15 @@ def test_members_that_a_load_lacks_keep_their_keys(spark):
     assert "LeftAnti" not in plan and "LeftSemi" not in plan  # no member is absent, so none is looked for again
 
 
+def test_merge_report_compares_digests_of_rows(spark):
+    # Made-up employees: one row three times, once with another password.
+    staging = staging_frame(spark, [row(1, {}), row(1, {}), row(1, {"password": "made-up-other"}), row(2, {})])
+    report = employee_merge_report(staging, W.build_warehouse(spark, staging))
+    assert [(r.emp_id, r.staged_rows, r.distinct_rows) for r in report.collect()] == [(1, 3, 2)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "user_name" in line]
+
+
 def test_same_rows_counts_copies_and_nulls(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "n int, s string")
     assert same_rows(a, a.repartition(3))
