@@ -9,6 +9,7 @@ those folders must stay closed to role users.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from starloom.plans.hr_model import (
     PUBLISHED_DATASETS,
     SENSITIVE_COLUMNS,
 )
-from starloom.plans.marts import marts, published_datasets
+from starloom.plans.marts import fact_with_employees, marts, published_datasets
 from starloom.plans.warehouse import Warehouse
 
 
@@ -108,9 +109,12 @@ def publish_for_role(store, wh: Warehouse, access: DataFrame) -> list[tuple[str,
     named = {(r["role"], r["dataset"]) for r in access.select("role", "dataset").distinct().collect()}
     grants = sorted((r, d) for r, d in named if d in DATASET_COLUMNS)
     roles = sorted({r for r, _ in named} | set(map(unquote, store.groups("roles"))))
-    datasets = published_datasets(wh)
     versions = {role: store.begin(_role_group(role)) for role in roles}
+    work = store.begin("publication_work")
     try:
+        # Most datasets show employees: the large join with them is made once for all roles.
+        joined = work.work_table("fact_with_employees", fact_with_employees(wh)) if grants else wh.fact
+        datasets = published_datasets(replace(wh, fact=joined))
         written = {role: {} for role in roles}
         for role, dataset in grants:
             written[role][dataset] = versions[role].write(
@@ -120,6 +124,8 @@ def publish_for_role(store, wh: Warehouse, access: DataFrame) -> list[tuple[str,
         for tx in versions.values():
             tx.abort()
         raise
+    finally:
+        work.abort()
     for tx in versions.values():
         tx.commit()
     return [(role, d, versions[role].row_counts[d]) for role, d in grants]

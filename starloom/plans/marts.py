@@ -58,7 +58,18 @@ def _with_date(fact: DataFrame, wh: Warehouse, role: str, cols: dict) -> DataFra
     return fact.join(d, f"{role}_date_key")
 
 
+#: What the published datasets show of an employee beside the fact's own columns.
+EMPLOYEE_COLUMNS = ["name_prefix", "first_name", "last_name", "email", "ssn"]
+
+
+def fact_with_employees(wh: Warehouse) -> DataFrame:
+    """The fact with ``EMPLOYEE_COLUMNS``; datasets over such a fact do not join the employees again."""
+    return _with_employee(wh.fact, wh, EMPLOYEE_COLUMNS)
+
+
 def _with_employee(fact: DataFrame, wh: Warehouse, cols) -> DataFrame:
+    if set(cols) <= set(fact.columns):
+        return fact
     e = wh.table("dim_employee").select("employee_key", *cols)
     return fact.join(e, "employee_key")
 

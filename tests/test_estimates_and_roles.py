@@ -198,3 +198,21 @@ def test_a_secret_stops_the_publication_of_every_role(spark, small_build):
         A.publish_for_role(store, leaking, grants_of(spark, [
             ("employee", "mart_salary_by_state"), ("director", "role_view_director")]))
     assert store.latest("roles/director") is None and store.latest("roles/employee") is None
+
+
+def test_datasets_of_all_roles_share_one_join_with_the_employees(spark, small_build):
+    from dataclasses import replace
+
+    from starloom.operators import same_rows
+    from starloom.plans import access as A
+    from starloom.plans import marts as M
+
+    store, wh = small_build
+    names = ["role_view_director", "role_view_hr", "role_view_employee", "mart_employee_flat"]
+    A.publish_for_role(store, wh, grants_of(spark, [("director", n) for n in names]))
+    for name in names:
+        assert same_rows(store.read("roles/director", name), M.published_datasets(wh)[name])
+    assert store.versions("publication_work") == []
+    joined = replace(wh, fact=M.fact_with_employees(wh).checkpoint())
+    for name in names:
+        assert not [f for f in M.published_datasets(joined)[name].inputFiles() if "dim_employee" in f]
