@@ -32,7 +32,10 @@ def locations(wh: Warehouse) -> DataFrame:
 
 
 def _with_location(fact: DataFrame, wh: Warehouse, cols=("city", "region", "state")) -> DataFrame:
-    return fact.join(locations(wh).select("location_key", *cols), "location_key")
+    """``fact`` with ``cols`` of its location; two small joins leave its rows in place, one with all locations' states might not."""
+    place = wh.dims.location.select("location_key", "state_key", *[c for c in cols if c != "state"])
+    state = wh.dims.state.select("state_key", *[c for c in cols if c == "state"])
+    return fact.join(place, "location_key").join(state, "state_key").drop("state_key")
 
 
 def _with_gender(fact: DataFrame, wh: Warehouse, cols=("gender",)) -> DataFrame:

@@ -216,3 +216,30 @@ def test_datasets_of_all_roles_share_one_join_with_the_employees(spark, small_bu
     joined = replace(wh, fact=M.fact_with_employees(wh).checkpoint())
     for name in names:
         assert not [f for f in M.published_datasets(joined)[name].inputFiles() if "dim_employee" in f]
+
+
+def test_looking_up_locations_leaves_the_fact_in_place(spark, small_build):
+    from starloom.plans import marts as M
+
+    _, wh = small_build
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100000")  # every dimension fits, their joins' estimates do not
+    try:
+        for view in (M.role_view_hr, M.role_view_employee, M.fact_rows):
+            assert "hashpartitioning(location_key" not in view(wh)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_secrets_are_searched_once_in_all_columns(spark):
+    from starloom.operators import QualityError
+    from starloom.plans import access as A
+
+    # Made-up passwords; one equals a value of the second column, another has the length of a name.
+    staging = spark.createDataFrame([("made-up-1",), ("Oslo",), (None,)], "password string")
+    published = spark.createDataFrame([("Anna", "Oslo", 1), (None, "Bergen", 2)], "name string, city string, n int")
+    assert [tuple(r) for r in A.secret_findings({"hr": {"d": published}}, staging).collect()] == [("hr", "d", "city")]
+    with pytest.raises(QualityError):
+        A.check_publication({"hr": {"d": published}}, staging)
+    clean = A.check_publication({"hr": {"d": published.select("name")}}, staging)
+    assert clean.count() == 0 and "Join" not in clean._jdf.queryExecution().optimizedPlan().toString()
