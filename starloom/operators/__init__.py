@@ -33,6 +33,7 @@ from starloom.operators.quality import (
     repeated_keys,
     require_empty,
     row_digest,
+    key_numbers,
     same_rows,
 )
 
@@ -57,6 +58,7 @@ __all__ = [
     "role_playing_join",
     "row_digest",
     "seed_dimension",
+    "key_numbers",
     "same_rows",
     "snowflake_join",
     "top_k",

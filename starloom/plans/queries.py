@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import parse_int_id
-from starloom.operators import QualityError, labelled_counts, require_empty, same_rows
+from starloom.operators import QualityError, key_numbers, labelled_counts, require_empty, same_rows
 from starloom.operators.overlap import column_value_overlap as value_overlap
 from starloom.plans import access as A
 from starloom.plans import analytics as AN
@@ -400,8 +400,12 @@ def hr_csv_to_mart(spark, csv_folder, name="from_csv"):
 
 
 def _dealt_anew(df):
-    """The same rows in one partition more than before, all in other places."""
-    return df.repartition(df.rdd.getNumPartitions() + 1)
+    """The same rows in twice as many partitions, where each has other neighbours than before.
+
+    The table is read as two halves, by a hash of the id, so no row moves between tasks.
+    """
+    second = F.xxhash64("emp_id") % 2 == 0
+    return df.filter(~second).union(df.filter(second))
 
 
 def hr_warehouse_rerun(spark, source_dir):
@@ -438,12 +442,7 @@ def surrogate_keys_stable(spark, source_dir):
     for table, key in keys.items():
         a, b = first.table(table), second.table(table)
         same = same_rows(a, b)
-        stats = a.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.min(key).cast("long").alias("min_key"),
-            F.max(key).cast("long").alias("max_key"),
-            F.count_distinct(key).alias("distinct_keys"),
-        ).select(F.lit(table).alias("table_name"), "*", F.lit(same).alias("same_keys"))
+        stats = key_numbers(a, key).select(F.lit(table).alias("table_name"), "*", F.lit(same).alias("same_keys"))
         parts.append(stats)
     out = parts[0]
     for p in parts[1:]:

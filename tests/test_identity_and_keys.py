@@ -1,12 +1,14 @@
 """Identity clusters against union-find; key stability across partitionings."""
 
+from dataclasses import replace
 from collections import defaultdict
 
 import duckdb
 from pyspark.sql import functions as F
 
 from rows import edge_rows, row, staging_frame
-from starloom.operators import assign_surrogate_keys, extend_surrogate_keys, same_rows
+from starloom.operators import assign_surrogate_keys, extend_surrogate_keys, key_numbers, same_rows
+from starloom.plans import checks
 from starloom.plans import queries as Q
 from starloom.plans import warehouse as W
 from starloom.plans.staging_reports import employee_merge_report
@@ -129,3 +131,30 @@ def test_numbering_employees_moves_their_ids_only(spark):
     employees = W.dim_employee(W.load_extract(staging_frame(spark, edge_rows())))
     numbering = employees._jdf.queryExecution().optimizedPlan().toString().partition("Window")[2]
     assert "emp_id" in numbering and "lower(" not in numbering  # only the e-mail address is lower-cased
+
+
+def test_comparing_builds_moves_no_rows(spark):
+    from starloom.plans.queries import _dealt_anew
+
+    staging = staging_frame(spark, edge_rows())
+    anew = _dealt_anew(staging)
+    assert same_rows(staging, anew) and anew.rdd.getNumPartitions() == 2 * staging.rdd.getNumPartitions()
+    assert "Repartition" not in anew._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_key_numbers(spark):
+    keys = spark.createDataFrame([(1,), (2,), (2,), (40000,), (None,)], "k long")
+    assert tuple(key_numbers(keys, "k").first()) == (5, 1, 40000, 3)
+    assert tuple(key_numbers(keys.limit(0), "k").first()) == (0, None, None, 0)
+
+
+def test_gapless_keys_are_checked_without_joins_and_faults_still_found(spark):
+    wh = W.build_warehouse(spark, staging_frame(spark, edge_rows()))
+    gapless = checks.gapless_keys(wh)
+    assert gapless["fact_hr"] == wh.fact.count() and len(gapless) == 9
+    assert checks.unique_key_violations(wh, gapless).count() == checks.foreign_key_violations(wh, gapless).count() == 0
+    orphan = wh.fact.limit(1).withColumn("employee_key", F.lit(99999).cast("long"))
+    faulty = replace(wh, fact=wh.fact.union(orphan))  # a repeated fact key, and an employee that does not exist
+    gapless = checks.gapless_keys(faulty)
+    assert "fact_hr" not in gapless and checks.unique_key_violations(faulty, gapless).count() == 1
+    assert [r.reference for r in checks.foreign_key_violations(faulty, gapless).collect()] == ["fact_hr.employee_key"]
